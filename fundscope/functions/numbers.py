@@ -20,7 +20,7 @@ def parse_int_text(col: Column, default: int) -> Column:
     Values outside the 64-bit range also fall back to the default.
     """
     ok = col.rlike(INT_TEXT)
-    value = F.try_cast(F.trim(col), "bigint")
+    value = F.trim(col).try_cast("bigint")
     return F.when(ok & value.isNotNull(), value).otherwise(F.lit(default).cast("bigint"))
 
 
@@ -30,7 +30,7 @@ def parse_float_text(col: Column, default: float) -> Column:
     text = F.lower(F.regexp_replace(F.trim(col), "_", ""))
     text = F.regexp_replace(text, r"^([+-]?)inf(inity)?$", "$1Infinity")
     text = F.regexp_replace(text, r"^[+-]?nan$", "NaN")
-    value = F.try_cast(text, "double")
+    value = text.try_cast("double")
     return F.when(ok & value.isNotNull(), value).otherwise(F.lit(float(default)))
 
 
