@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import text
+from fundscope.operators import segments, text
 from fundscope.sources.tables import read_table
 
 
@@ -38,3 +38,52 @@ def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
 
 def build_text_analysis(spark: SparkSession, root: str) -> DataFrame:
     return text.build_text_analysis(_startups(spark, root))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    return segments.standardize_features(_startups(spark, root))
+
+
+def segment_companies(spark: SparkSession, root: str) -> DataFrame:
+    return segments.segment_companies(_startups(spark, root))
+
+
+def build_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return segments.build_predictions(_startups(spark, root))
+
+
+def failure_risk(spark: SparkSession, root: str) -> DataFrame:
+    return segments.failure_risk(_startups(spark, root))
+
+
+def risk_tier(spark: SparkSession, root: str) -> DataFrame:
+    return segments.risk_tier(_startups(spark, root))
+
+
+def risk_tier_counts(spark: SparkSession, root: str) -> DataFrame:
+    return segments.risk_tier_counts(_startups(spark, root))
+
+
+def risk_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return segments.risk_histogram(_startups(spark, root))
+
+
+def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    s = _startups(spark, root)
+    return segments.cluster_profiles(s, segments.build_predictions(s))
+
+
+def cluster_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = _startups(spark, root)
+    return segments.cluster_summary(s, segments.segment_companies(s))
+
+
+def risk_ranking(spark: SparkSession, root: str) -> DataFrame:
+    s = _startups(spark, root)
+    return segments.risk_ranking(s, segments.build_predictions(s))
+
+
+def company_explorer(spark: SparkSession, root: str) -> DataFrame:
+    s = _startups(spark, root)
+    return segments.company_explorer(s, text.build_text_analysis(s),
+                                     segments.build_predictions(s))
