@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import segments, text
+from fundscope.operators import patterns, segments, text
 from fundscope.sources.tables import read_table
 
 
@@ -87,3 +87,43 @@ def company_explorer(spark: SparkSession, root: str) -> DataFrame:
     s = _startups(spark, root)
     return segments.company_explorer(s, text.build_text_analysis(s),
                                      segments.build_predictions(s))
+
+
+def _market(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _startups(spark, root), read_table(spark, root, "funding_rounds")
+
+
+def market_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.market_transactions(*_market(spark, root))
+
+
+def market_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.market_itemsets(*_market(spark, root))
+
+
+def market_rules(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.market_rules(*_market(spark, root))
+
+
+def rule_summary(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.rule_summary(patterns.market_rules(*_market(spark, root)))
+
+
+def top_market_rules(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.top_rules(patterns.market_rules(*_market(spark, root)))
+
+
+def investor_baskets(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.investor_baskets(read_table(spark, root, "startup_investors"),
+                                     read_table(spark, root, "investors"))
+
+
+def syndicate_rules(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.syndicate_rules(read_table(spark, root, "startup_investors"),
+                                    read_table(spark, root, "investors"))
+
+
+def syndicates_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.syndicates_by_type(read_table(spark, root, "startup_investors"),
+                                       read_table(spark, root, "investors"),
+                                       read_table(spark, root, "funding_rounds"))
