@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import links
+from fundscope.operators import links, matching
 from fundscope.sources.sinks import append_rows, replace_table, write_version
 from fundscope.sources.tables import read_table
 
@@ -51,3 +51,114 @@ def get_or_create_investors(spark: SparkSession, root: str) -> DataFrame:
     incoming = investors.select("name", F.col("investor_id").alias("arrival"))
     ids, _ = links.get_or_create_investors(incoming, investors, order_col="arrival")
     return ids
+
+
+def landed_for_load(landed: DataFrame, as_of_year: int | None = None) -> DataFrame:
+    """Landed raw records transformed and validated, ready for matching."""
+    from fundscope.operators.prepare import transform_records
+    from fundscope.operators.quality import with_validation
+    return with_validation(transform_records(landed, as_of_year, keep_all=True,
+                                             keep=("batch_id",)))
+
+
+def resolve_entities(spark: SparkSession, root: str) -> DataFrame:
+    from fundscope.operators.prepare import transform_records
+    t = transform_records(read_table(spark, root, "landed_records"), keep_all=True)
+    return matching.resolve_entities(t, read_table(spark, root, "startups"))
+
+
+def _decided(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    startups = read_table(spark, root, "startups")
+    records = landed_for_load(read_table(spark, root, "landed_records"))
+    return matching.dedupe_batch(records, startups), startups
+
+
+def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
+    decided, _ = _decided(spark, root)
+    return decided.select("seq", "batch_id", "outcome", "target_startup_id", "target_seq")
+
+
+def upsert_companies(spark: SparkSession, root: str, out_base: str | None = None,
+                     version: int = 1) -> DataFrame:
+    decided, startups = _decided(spark, root)
+    merged = matching.upsert_companies(decided, startups)
+    if out_base:
+        write_version(merged, out_base, version)
+    return merged
+
+
+def run_audit(spark: SparkSession, root: str, runs_path: str | None = None) -> DataFrame:
+    decided, _ = _decided(spark, root)
+    audit = matching.run_audit(decided)
+    if runs_path:
+        append_rows(audit, runs_path)
+    return audit
+
+
+LOADED_COLUMNS = ["startup_id", "source_seq", "name", "legal_name", "domain", "industry",
+                  "country", "operating_status", "short_description", "long_description",
+                  "employee_count_range", "total_funding_usd", "funding_rounds_count",
+                  "is_active"]
+
+
+def upsert_landed_records(spark: SparkSession, root: str, out_base: str | None = None,
+                          runs_path: str | None = None, quarantine_path: str | None = None,
+                          derived_base: str | None = None) -> DataFrame:
+    """Whole load: transform, validate, merge in batch order, audit, rebuild derived tables.
+
+    Batches are applied in batch_id order; the sequential dedupe already orders
+    records by (batch_id, seq), so one distributed merge gives the table the
+    batch-by-batch load would leave behind.
+    """
+    startups = read_table(spark, root, "startups")
+    records = landed_for_load(read_table(spark, root, "landed_records"))
+    if quarantine_path:
+        append_rows(records.filter(~F.col("accepted")).select("seq", "batch_id", "reasons"),
+                    quarantine_path)
+    decided = matching.dedupe_batch(records, startups)
+    merged = matching.upsert_companies(decided, startups)
+    if out_base:
+        merged = spark.read.parquet(write_version(merged, out_base, "final"))
+    if runs_path:
+        append_rows(matching.run_audit(decided), runs_path)
+    if derived_base:
+        _rebuild_derived(merged, derived_base)
+    return merged.select(*LOADED_COLUMNS)
+
+
+def _rebuild_derived(companies: DataFrame, base: str) -> None:
+    import os
+
+    from fundscope.operators.segments import build_predictions
+    from fundscope.operators.text import build_text_analysis
+    table = companies.drop("source_seq")
+    replace_table(build_text_analysis(table), os.path.join(base, "text_analysis"))
+    replace_table(build_predictions(table), os.path.join(base, "predictions"))
+
+
+def feed_records_as_landed(payloads: DataFrame) -> DataFrame:
+    """Union-source records shaped as landed raw records (one batch, text numbers)."""
+    from fundscope.sources.feeds import union_sources
+    records, _ = union_sources(payloads)
+    return records.select(
+        "seq", F.lit(0).cast("bigint").alias("batch_id"), "source", "name", "legal_name",
+        "domain", "industry", "sub_industry", "country", "state", "city",
+        F.col("founding_year").cast("string").alias("founding_year"), "operating_status",
+        "short_description", "long_description", "employee_count_range",
+        F.col("total_funding_usd").cast("string").alias("total_funding_usd"),
+        F.col("funding_rounds_count").cast("string").alias("funding_rounds_count"), "is_active")
+
+
+def ingest_feed_payloads(spark: SparkSession, root: str, out_base: str | None = None,
+                         runs_path: str | None = None) -> DataFrame:
+    """Whole ingestion: payloads -> records -> clean, validate, merge -> audit."""
+    startups = read_table(spark, root, "startups")
+    landed = feed_records_as_landed(read_table(spark, root, "feed_payloads"))
+    records = landed_for_load(landed)
+    decided = matching.dedupe_batch(records, startups)
+    merged = matching.upsert_companies(decided, startups)
+    if out_base:
+        merged = spark.read.parquet(write_version(merged, out_base, "final"))
+    if runs_path:
+        append_rows(matching.run_audit(decided), runs_path)
+    return merged.select(*LOADED_COLUMNS)
