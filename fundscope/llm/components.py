@@ -1,0 +1,43 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundscope.session import staged
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked vertex with the smallest vertex that it can reach.
+
+    ``links`` has columns ``a`` and ``b`` in any direction. Returns ``vertex`` and
+    ``component``. Each round hangs all larger neighbours of a vertex on its
+    smallest neighbour, then all smaller ones, so a chain shrinks by a factor a
+    round and stars remain at the end. Rounds are staged in shared storage.
+    """
+    edges = staged(links.where("a != b")
+                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    state = _fingerprint(edges)
+    while True:
+        lowest = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                  .groupBy("a").agg(F.min("b").alias("low"))
+                  .select(F.col("a").alias("b"), F.least("a", "low").alias("low")))
+        large = edges.join(lowest, "b").select("a", F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = (large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), "low")
+                 .unionByName(lowest))
+        edges = staged(small.select("a", F.col("low").alias("b")).distinct(), "links")
+        before, state = state, _fingerprint(edges)
+        if state == before:
+            break
+    return (edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+            .unionByName(edges.select(F.col("b").alias("vertex"), F.col("b").alias("component"))
+                         .distinct()))
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
+                           F.bit_xor(F.xxhash64("b", "a"))).first())
