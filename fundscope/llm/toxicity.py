@@ -6,8 +6,8 @@ signs and blanks between its letters, therefore stays close to the plain one. Th
 kernel is approximated by its values with a few landmark words (Nyström), and a
 linear machine is trained on those. As the kernel is a sum over subsequences, the
 trained machine folds into one weight per subsequence, so whole texts are cheap to
-score. Labels mark whole texts: a toxic sentence is known only as the one that
-scores highest in a toxic text, and is chosen again after each training round.
+score. Labels mark whole texts, so the sentences of a toxic text are searched for
+the words that chance would not put there; those are the toxic examples.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,7 @@ PLACES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 DECAY = 0.6
 
 #: Labelled texts that are used for training, about.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 5_000
 LANDMARKS = 300
 #: Clean words that one training round compares with the toxic ones.
 CLEAN_WORDS = 20_000
@@ -86,15 +87,19 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def kernel(words: list[str], others: list[str]) -> np.ndarray:
     """Subsequence kernel between two lists of words; a word has 1 with itself."""
-    table = np.zeros((SYMBOLS ** 3, len(others)), "f4")
     word, code, weight = subsequences(others)
-    table[code, word] = weight
+    row = np.zeros(SYMBOLS ** 3, "i4")  # row 0 is for subsequences that no other word has
+    present = np.unique(code)
+    row[present] = np.arange(1, len(present) + 1)
+    table = np.zeros((len(present) + 1, len(others)), "f4")
+    table[row[code], word] = weight
     out = np.zeros((len(words), len(others)), "f4")
-    for start in range(0, len(words), 2000):
-        word, code, weight = subsequences(words[start:start + 2000])
+    for start in range(0, len(words), 500):
+        word, code, weight = subsequences(words[start:start + 500])
         if len(word):
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            out[start + word[first]] = np.add.reduceat(table[code] * weight[:, None], first)
+            out[start + word[first]] = np.add.reduceat(
+                table[row[code]] * weight[:, None].astype("f4"), first)
     return out
 
 
@@ -168,8 +173,26 @@ def fit_curve(found: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     return w[:-1], w[-1]
 
 
+def unlike(texts: list[list[str]]) -> np.ndarray:
+    """Places of texts that share under about 40 % of their words with every one before.
+
+    Without this, any word of an often copied toxic text would pass for an insult.
+    """
+    factors = np.random.default_rng(1).integers(1, 1 << 62, 64, dtype="u8") * 2 + 1
+    marks = np.zeros((len(texts), 64), "u4")
+    kept: list[int] = []
+    for i, words in enumerate(texts):
+        hashes = np.array([crc32(w.encode()) for w in words] or [0], "u8")
+        marks[i] = (hashes[:, None] * factors >> np.uint64(32)).min(axis=0)
+        if not kept or (marks[kept] == marks[i]).mean(axis=1).max() < 0.25:
+            kept.append(i)
+    return np.array(kept, int)
+
+
 def fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
     """Train on texts, given as their distinct words, and their labels."""
+    kept = unlike(texts)
+    texts, toxic = [texts[i] for i in kept], toxic[kept]
     if not toxic.any() or toxic.all():
         return constant_model(toxic.any())
     inside = Counter(w for words, t in zip(texts, toxic) if t for w in words)
@@ -177,17 +200,14 @@ def fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
     every = np.array(sorted(outside), object)
     seen = np.array([outside[w] for w in every])
     hard = np.random.default_rng(3).permutation(len(every))[:CLEAN_WORDS]
-    bags = [sorted(words) for words, t in zip(texts, toxic) if t and words]
     chance = np.log(len(inside) + 1) + 3
-    telling = {w for w, n in inside.items() if surprise(n, outside[w], toxic.mean()) > chance}
-    picked = Counter(w for words in bags for w in words if w in telling)
-    model = constant_model(False)
+    telling = {w: n for w, n in inside.items() if n > PRECISION * outside[w]
+               and surprise(n, outside[w], toxic.mean()) > chance}
+    if not telling:
+        return constant_model(False)
+    examples = sorted(telling, key=lambda w: (-telling[w], w))
     for _ in range(ROUNDS):
-        examples = sorted((w for w in picked if picked[w] > PRECISION * outside[w]),
-                          key=lambda w: (-picked[w], w))
-        if not examples:
-            return model
-        clean = [w for w in every[hard] if picked[w] <= PRECISION * outside[w]]
+        clean = [w for w in every[hard] if w not in telling]
         landmarks = [*examples[:LANDMARKS // 2], *clean[:LANDMARKS // 2]]
         values, vectors = np.linalg.eigh(kernel(landmarks, landmarks).astype("f8"))
         useful = values > 1e-4
@@ -203,8 +223,6 @@ def fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
                                  for i in range(0, len(every), CLEAN_WORDS)] or [np.zeros(0)])
         hard = np.r_[np.argsort(-np.maximum(margin + 1, 0) * seen, kind="stable")[:CLEAN_WORDS // 2],
                      hard[:CLEAN_WORDS // 2]]
-        picked = Counter(w for words in bags for w, m in zip(words, model.margins(words))
-                         if m > 0 and inside[w] > 1)
     found = np.array([evidence(model.margins(sorted(words))) for words in texts])
     model.slopes, model.level = fit_curve(found, toxic)
     return model
@@ -223,7 +241,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     distinct = F.pandas_udf(lambda texts: texts.map(lambda t: " ".join(sorted(set(words_of(t))))),
                             "string")
     found = chosen.select(distinct(text_col).alias("words"), label_col).toPandas()
-    return fit([w.split(" ") if w else [] for w in found["words"]],
+    known: dict[str, str] = {}  # one object per distinct word
+    return fit([[known.setdefault(w, w) for w in words.split()] for words in found["words"]],
                found[label_col].to_numpy("i8") == 1)
 
 
