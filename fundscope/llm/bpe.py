@@ -26,10 +26,10 @@ VOCABULARY = "byte_bpe_50k.json"
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 #: Characters of text that are encoded or decoded at a time.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 400_000
 
 #: Distinct words that a task remembers before it starts afresh.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 100_000
 
 NO_RANK = np.iinfo("i4").max
 

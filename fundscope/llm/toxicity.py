@@ -47,7 +47,7 @@ PRECISION = 5
 LOWEST = -2.0
 
 #: Distinct words whose scores a task remembers before it starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 #: Single letters with blanks or signs between them are read as one word.
 SPACED_OUT = regex.compile(r"(?<!\S)(?:\p{L}[^\p{L}\n]{1,3}){3,}\p{L}(?!\p{L})")
