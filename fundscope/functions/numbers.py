@@ -5,23 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # A float literal as Python's float() accepts it: optional sign, digits with an
 # optional fraction (or a leading-dot fraction), optional exponent, or the
 # special words inf, infinity and nan in any case.  Surrounding white space is
 # allowed.
-FLOAT_TEXT = (r"^\s*[+-]?((([0-9]+(_?[0-9]+)*)?\.?[0-9]+(_?[0-9]+)*|[0-9]+(_?[0-9]+)*\.)"
-              r"([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$")
-
-
-def parse_int_text(col: Column, default: int) -> Column:
-    """Integer text with optional surrounding white space, else ``default``.
-
-    Values outside the 64-bit range also fall back to the default.
-    """
-    ok = col.rlike(INT_TEXT)
-    value = F.trim(col).try_cast("bigint")
-    return F.when(ok & value.isNotNull(), value).otherwise(F.lit(default).cast("bigint"))
+DIGITS = "[0-9]+(?:_[0-9]+)*"
+FLOAT_TEXT = (rf"^\s*[+-]?(?:(?:{DIGITS}(?:\.(?:{DIGITS})?)?|\.{DIGITS})"
+              rf"(?:[eE][+-]?{DIGITS})?|(?i:inf|infinity|nan))\s*$")
 
 
 def parse_float_text(col: Column, default: float) -> Column:
@@ -50,8 +40,3 @@ def ratio_half_even(num: Column, den: Column, scale_factor: int, places: int) ->
                .when((r * 2 == d) & (q % 2 == 1), q + 1)
                .otherwise(q))
     return F.when(d == 0, F.lit(0.0)).otherwise(rounded.cast("double") / F.lit(float(unit)))
-
-
-def round_half_even(col: Column, places: int) -> Column:
-    """Round a double to ``places`` decimals with halves to even, as a double."""
-    return F.bround(col, places)
