@@ -23,7 +23,7 @@ from fundscope.session import staged
 RANKS = "byte_bpe_50k.tiktoken"
 
 #: Lengths are summed within blocks of this many values first, so no task sorts them all.
-BLOCK = 4096
+BLOCK = 256
 
 
 @lru_cache(maxsize=2)
