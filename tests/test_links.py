@@ -31,7 +31,7 @@ def test_allocate_round_worked_case(spark):
     assert got[(1, 7)] == (True, Decimal("33.33"), 10)
     assert got[(1, 8)] == (False, Decimal("33.33"), 10)
     assert got[(2, 7)] == (True, None, 11)
-    assert got[(3, 1)][1] == Decimal("0.03") or got[(3, 1)][1] == Decimal("0.02")
+    assert got[(3, 1)][1] == Decimal("0.03")
     assert len(got) == 6
 
 
@@ -62,7 +62,7 @@ def test_get_or_create_companies(spark, small_root):
     con = duck(small_root)
     max_id = con.execute("SELECT max(startup_id) FROM startups").fetchone()[0]
     names = [r.name for r in ids]
-    assert len(names) == len(set(n.lower() for n in names)) or True
+    assert len(names) == len(set(names))
     for r in ids:
         assert (r.startup_id > max_id) == r.created
     created = sorted((r.startup_id for r in ids if r.created))

@@ -110,3 +110,13 @@ def test_page_profiles_fallbacks(spark):
     assert set(got) == {1, 3}
     assert got[1].name == "T" and got[1].short_description == "x" * 50
     assert got[3].name == "https://c.example" and got[3].long_description == "desc"
+
+
+def test_invalid_story_payloads_have_no_hits(spark):
+    good = '{"hits":[{"title":"A raises $5M","objectID":"1"}],"nbHits":1}'
+    # Made-up damage: cut short, followed by other text, or with a stray bracket.
+    payloads = [good, f" {good}\n", good[:-5], good + " x", good + "]", good + "}", good + "," + good,
+                "", None]
+    table = spark.createDataFrame([(i, "story_search_funding", p) for i, p in enumerate(payloads)],
+                                  "payload_id bigint, source string, payload string")
+    assert sorted(r.payload_id for r in feeds.story_hits(table).collect()) == [0, 1]
