@@ -108,13 +108,17 @@ FROM rates, r, i
 
 def _industry_groups(startups: DataFrame) -> DataFrame:
     """Per industry group (case, accent and trailing-space blind) sums."""
-    return (startups
-            .groupBy(F.collate(F.col("industry"), CI_AI_RTRIM).alias("_key"))
+    # Companies are first counted by the exact spelling: a hash aggregate over the
+    # whole table, which leaves few rows to be merged by the collated key.
+    spelled = startups.groupBy("industry").agg(
+        F.count(F.lit(1)).alias("startup_count"),
+        F.sum("total_funding_usd").alias("_funding"),
+        F.count_if(_status_is("closed")).alias("closed_count"),
+        F.count_if(_status_is("acquired")).alias("acquired_count"))
+    return (spelled.groupBy(F.collate(F.col("industry"), CI_AI_RTRIM).alias("_key"))
             .agg(F.min("industry").alias("industry"),
-                 F.count(F.lit(1)).alias("startup_count"),
-                 F.sum("total_funding_usd").alias("_funding"),
-                 F.count_if(_status_is("closed")).alias("closed_count"),
-                 F.count_if(_status_is("acquired")).alias("acquired_count")))
+                 *[F.sum(c).alias(c) for c in ("startup_count", "_funding", "closed_count",
+                                               "acquired_count")]))
 
 
 def industry_summary(startups: DataFrame) -> DataFrame:
@@ -164,14 +168,16 @@ def sector_concentration(startups: DataFrame) -> DataFrame:
 
 
 def _stage_groups(rounds: DataFrame) -> DataFrame:
-    return (rounds
-            .groupBy(F.collate(F.col("round_type"), LCASE_RTRIM).alias("_key"))
+    spelled = rounds.groupBy("round_type").agg(
+        F.count(F.lit(1)).alias("round_count"),
+        F.sum("amount_raised_usd").alias("_amount"),
+        F.count("amount_raised_usd").alias("_amount_n"),
+        F.sum("post_money_valuation_usd").alias("_valuation"),
+        F.count("post_money_valuation_usd").alias("_valuation_n"))
+    return (spelled.groupBy(F.collate(F.col("round_type"), LCASE_RTRIM).alias("_key"))
             .agg(F.min("round_type").alias("round_type"),
-                 F.count(F.lit(1)).alias("round_count"),
-                 F.sum("amount_raised_usd").alias("_amount"),
-                 F.count("amount_raised_usd").alias("_amount_n"),
-                 F.sum("post_money_valuation_usd").alias("_valuation"),
-                 F.count("post_money_valuation_usd").alias("_valuation_n")))
+                 *[F.sum(c).alias(c) for c in ("round_count", "_amount", "_amount_n",
+                                               "_valuation", "_valuation_n")]))
 
 
 def stage_summary(rounds: DataFrame) -> DataFrame:
