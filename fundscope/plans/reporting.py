@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import reports
+from fundscope.operators import reports, trends
 from fundscope.sources.tables import read_table
 
 
@@ -69,3 +69,15 @@ def etl_run_history(spark: SparkSession, root: str) -> DataFrame:
 
 def last_successful_run(spark: SparkSession, root: str) -> DataFrame:
     return reports.last_successful_run(read_table(spark, root, "etl_runs"))
+
+
+def funding_trends(spark: SparkSession, root: str) -> DataFrame:
+    return trends.funding_trends(read_table(spark, root, "funding_rounds"))
+
+
+def valuation_step_ups(spark: SparkSession, root: str) -> DataFrame:
+    return trends.valuation_step_ups(read_table(spark, root, "funding_rounds"))
+
+
+def source_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return trends.source_reliability(read_table(spark, root, "scraping_logs"))
