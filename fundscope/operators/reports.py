@@ -404,10 +404,17 @@ FROM startups ORDER BY rank LIMIT 20
 # etl_run_history, last_successful_run
 
 
+def latest_run_rows(runs: DataFrame) -> DataFrame:
+    """One row per run: its final row once it has ended, else the row of its start."""
+    row = F.struct(*runs.columns)
+    ended = F.struct(F.col("completed_at").isNotNull(), F.col("completed_at"))
+    return runs.groupBy("run_id").agg(F.max_by(row, ended).alias("row")).select("row.*")
+
+
 def etl_run_history(runs: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most recent runs by run_id, with readable UTC start and end times."""
     fmt = "yyyy-MM-dd HH:mm:ss"
-    top = runs.orderBy(F.desc("run_id")).limit(k)
+    top = latest_run_rows(runs).orderBy(F.desc("run_id")).limit(k)
     return (top.select(
         "run_id",
         F.date_format("started_at", fmt).alias("started_at"),

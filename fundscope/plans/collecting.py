@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.schemas import SCRAPING_LOGS
 from fundscope.sources import feeds, pages
-from fundscope.sources.sinks import append_rows
+from fundscope.sources.sinks import append_rows, replace_table
 from fundscope.sources.tables import read_table
 
 WEB_SCRAPER = "web_scraper_requests"
@@ -77,57 +78,69 @@ def page_profiles(spark: SparkSession, root: str) -> DataFrame:
     return pages.page_profiles(_pages(spark, root))
 
 
-def scraping_log_rows(page_table: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The start and end log rows of one page-collection run."""
-    first_url = page_table.select(F.min_by("url", "page_id")).scalar()
+def log_collection(rows: DataFrame, log_path: str) -> None:
+    """Append audit rows of collection attempts to the scraping log, with the time."""
+    append_rows(rows.withColumn("scraped_at", F.current_timestamp()), log_path, SCRAPING_LOGS,
+                "log_id")
+
+
+def _audit_row(counted: DataFrame) -> DataFrame:
+    """Audit rows from (source_name, target_url, n): success needs at least one record."""
+    return counted.select("source_name", "target_url",
+                          F.when(F.col("n") >= 1, "success").otherwise("failed").alias("status"),
+                          F.col("n").cast("int").alias("records_scraped"))
+
+
+def _page_run(page_table: DataFrame) -> DataFrame:
+    return page_table.agg(F.min_by("url", "page_id").alias("target_url")).select(
+        F.lit(WEB_SCRAPER).alias("source_name"), "target_url")
+
+
+def _page_audit(page_table: DataFrame, profiles: DataFrame) -> DataFrame:
     n = profiles.select(F.count(F.lit(1))).scalar()
-    one = page_table.sparkSession.range(1).select(
-        F.lit(WEB_SCRAPER).alias("source_name"), first_url.alias("target_url"),
-        n.alias("n"), F.current_timestamp().alias("scraped_at"))
-    start = one.select("source_name", "target_url", F.lit("in_progress").alias("status"),
-                       F.lit(0).alias("records_scraped"),
-                       F.lit(None).cast("string").alias("error_message"), "scraped_at")
-    end = one.select("source_name", "target_url",
-                     F.when(F.col("n") >= 1, "success").otherwise("failed").alias("status"),
-                     F.when(F.col("n") >= 1, F.col("n")).otherwise(0).cast("int")
-                     .alias("records_scraped"),
-                     F.lit(None).cast("string").alias("error_message"), "scraped_at")
-    return start.unionByName(end)
+    return _audit_row(_page_run(page_table).withColumn("n", n))
 
 
 def scrape_company_pages(spark: SparkSession, root: str, log_path: str | None = None,
                          profiles_path: str | None = None) -> DataFrame:
-    """Whole page job: profile records, plus start and end rows in the scraping log."""
+    """Whole page job: profile records, plus start and end rows in the scraping log.
+
+    The start row is written first, so an interrupted run leaves a trace.
+    """
     page_table = _pages(spark, root)
+    if log_path:
+        log_collection(_page_run(page_table).select("*", F.lit("in_progress").alias("status"),
+                                                    F.lit(0).alias("records_scraped")), log_path)
     profiles = pages.page_profiles(page_table)
     if profiles_path:
-        profiles.write.mode("overwrite").parquet(profiles_path)
-        profiles = spark.read.parquet(profiles_path)
+        profiles = replace_table(profiles, profiles_path)
     if log_path:
-        append_rows(scraping_log_rows(page_table, profiles), log_path)
+        log_collection(_page_audit(page_table, profiles), log_path)
     return profiles
 
 
+def payload_items(payloads: DataFrame) -> DataFrame:
+    """The payload_id of every item or hit read from the payloads."""
+    return (feeds.feed_items(payloads).select("payload_id")
+            .unionByName(feeds.story_hits(payloads).select("payload_id")))
+
+
+def payload_audit(payloads: DataFrame) -> DataFrame:
+    """One audit row per payload source with its parsed item count."""
+    counted = (payload_items(payloads).groupBy("payload_id").agg(F.count(F.lit(1)).alias("n"))
+               .join(payloads.select("payload_id", "source"), "payload_id")
+               .groupBy("source").agg(F.sum("n").alias("n")))
+    return _audit_row(payloads.select("source").distinct().join(counted, "source", "left")
+                      .select(F.col("source").alias("source_name"),
+                              F.lit(None).cast("string").alias("target_url"),
+                              F.coalesce(F.col("n"), F.lit(0)).alias("n")))
+
+
 def source_audit(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """One audit row per collection source with its parsed record count."""
-    payloads = _payloads(spark, root)
     page_table = _pages(spark, root)
-    src = payloads.select("payload_id", "source")
-    counted = (feeds.feed_items(payloads).select("payload_id")
-               .unionByName(feeds.story_hits(payloads).select("payload_id"))
-               .join(src, "payload_id").groupBy("source").agg(F.count(F.lit(1)).alias("n")))
-    per_source = (payloads.select("source").distinct().join(counted, "source", "left")
-                  .select(F.col("source").alias("source_name"),
-                          F.lit(None).cast("string").alias("target_url"),
-                          F.coalesce(F.col("n"), F.lit(0)).alias("n")))
-    n_pages = pages.page_profiles(page_table).select(F.count(F.lit(1))).scalar()
-    page_row = page_table.agg(F.min_by("url", "page_id").alias("target_url")).select(
-        F.lit(WEB_SCRAPER).alias("source_name"), "target_url", n_pages.alias("n"))
-    out = per_source.unionByName(page_row).select(
-        "source_name", "target_url",
-        F.when(F.col("n") >= 1, "success").otherwise("failed").alias("status"),
-        F.col("n").cast("int").alias("records_scraped"))
+    out = payload_audit(_payloads(spark, root)).unionByName(
+        _page_audit(page_table, pages.page_profiles(page_table)))
     if log_path:
-        append_rows(out.select("*", F.lit(None).cast("string").alias("error_message"),
-                               F.current_timestamp().alias("scraped_at")), log_path)
+        log_collection(out, log_path)
     return out

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import links, matching
+from fundscope.operators import links, matching, quality
+from fundscope.operators.prepare import transform_records
+from fundscope.operators.segments import build_predictions
+from fundscope.operators.text import build_text_analysis
+from fundscope.plans.collecting import log_collection, payload_audit, payload_items
+from fundscope.plans.run_log import logged_runs
+from fundscope.sources.feeds import union_sources
 from fundscope.sources.sinks import append_rows, replace_table, write_version
 from fundscope.sources.tables import read_table
 
@@ -55,27 +63,34 @@ def get_or_create_investors(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_for_load(landed: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Landed raw records transformed and validated, ready for matching."""
-    from fundscope.operators.prepare import transform_records
-    from fundscope.operators.quality import with_validation
-    return with_validation(transform_records(landed, as_of_year, keep_all=True,
+    return quality.with_validation(transform_records(landed, as_of_year, keep_all=True,
                                              keep=("batch_id",)))
 
 
 def resolve_entities(spark: SparkSession, root: str) -> DataFrame:
-    from fundscope.operators.prepare import transform_records
     t = transform_records(read_table(spark, root, "landed_records"), keep_all=True)
     return matching.resolve_entities(t, read_table(spark, root, "startups"))
 
 
-def _decided(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _decided(spark: SparkSession, root: str,
+             landed: str = "landed_records") -> tuple[DataFrame, DataFrame]:
     startups = read_table(spark, root, "startups")
-    records = landed_for_load(read_table(spark, root, "landed_records"))
+    records = landed_for_load(read_table(spark, root, landed))
     return matching.dedupe_batch(records, startups), startups
 
 
+DECISION_COLUMNS = ["seq", "batch_id", "outcome", "target_startup_id", "target_seq"]
+
+
 def dedupe_batch(spark: SparkSession, root: str) -> DataFrame:
     decided, _ = _decided(spark, root)
-    return decided.select("seq", "batch_id", "outcome", "target_startup_id", "target_seq")
+    return decided.select(*DECISION_COLUMNS)
+
+
+def dedupe_batch_large(spark: SparkSession, root: str) -> DataFrame:
+    """The same decisions for the load in ``hot_records``, mostly about one company."""
+    decided, _ = _decided(spark, root, "hot_records")
+    return decided.select(*DECISION_COLUMNS)
 
 
 def upsert_companies(spark: SparkSession, root: str, out_base: str | None = None,
@@ -88,11 +103,10 @@ def upsert_companies(spark: SparkSession, root: str, out_base: str | None = None
 
 
 def run_audit(spark: SparkSession, root: str, runs_path: str | None = None) -> DataFrame:
-    decided, _ = _decided(spark, root)
-    audit = matching.run_audit(decided)
-    if runs_path:
-        append_rows(audit, runs_path)
-    return audit
+    """The audit row of each landed batch; ``runs_path`` gets start and end rows per run."""
+    with logged_runs(read_table(spark, root, "landed_records"), runs_path, "landed_records") as end:
+        decided, _ = _decided(spark, root)
+        return end(decided)
 
 
 LOADED_COLUMNS = ["startup_id", "source_seq", "name", "legal_name", "domain", "industry",
@@ -101,44 +115,42 @@ LOADED_COLUMNS = ["startup_id", "source_seq", "name", "legal_name", "domain", "i
                   "is_active"]
 
 
-def upsert_landed_records(spark: SparkSession, root: str, out_base: str | None = None,
-                          runs_path: str | None = None, quarantine_path: str | None = None,
-                          derived_base: str | None = None) -> DataFrame:
-    """Whole load: transform, validate, merge in batch order, audit, rebuild derived tables.
+def _load(landed: DataFrame, startups: DataFrame, source: str, out_base: str | None, version: int,
+          runs_path: str | None, quarantine_path: str | None,
+          derived_base: str | None) -> DataFrame:
+    """Validate and merge landed records, writing to each of the paths that is given.
 
-    Batches are applied in batch_id order; the sequential dedupe already orders
-    records by (batch_id, seq), so one distributed merge gives the table the
-    batch-by-batch load would leave behind.
+    The sequential dedupe orders records by (batch_id, seq), so one distributed
+    merge gives the table that a load batch by batch would leave behind.
     """
-    startups = read_table(spark, root, "startups")
-    records = landed_for_load(read_table(spark, root, "landed_records"))
+    records = landed_for_load(landed)
     if quarantine_path:
-        append_rows(records.filter(~F.col("accepted")).select("seq", "batch_id", "reasons"),
-                    quarantine_path)
-    decided = matching.dedupe_batch(records, startups)
-    merged = matching.upsert_companies(decided, startups)
-    if out_base:
-        merged = spark.read.parquet(write_version(merged, out_base, "final"))
-    if runs_path:
-        append_rows(matching.run_audit(decided), runs_path)
-    if derived_base:
-        _rebuild_derived(merged, derived_base)
+        append_rows(quality.quarantined_records(records), quarantine_path)
+    with logged_runs(landed, runs_path, source) as end:
+        decided = matching.dedupe_batch(records, startups)
+        merged = matching.upsert_companies(decided, startups)
+        if out_base:
+            merged = startups.sparkSession.read.parquet(write_version(merged, out_base, version))
+        if runs_path:
+            end(decided)
+    if derived_base and not decided.filter(F.col("outcome") != "failed").isEmpty():
+        table = merged.drop("source_seq")
+        replace_table(build_text_analysis(table), os.path.join(derived_base, "text_analysis"))
+        replace_table(build_predictions(table), os.path.join(derived_base, "predictions"))
     return merged.select(*LOADED_COLUMNS)
 
 
-def _rebuild_derived(companies: DataFrame, base: str) -> None:
-    import os
-
-    from fundscope.operators.segments import build_predictions
-    from fundscope.operators.text import build_text_analysis
-    table = companies.drop("source_seq")
-    replace_table(build_text_analysis(table), os.path.join(base, "text_analysis"))
-    replace_table(build_predictions(table), os.path.join(base, "predictions"))
+def upsert_landed_records(spark: SparkSession, root: str, out_base: str | None = None,
+                          version: int = 1, runs_path: str | None = None,
+                          quarantine_path: str | None = None,
+                          derived_base: str | None = None) -> DataFrame:
+    """Whole load: transform, validate, merge in batch order, audit, rebuild derived tables."""
+    return _load(read_table(spark, root, "landed_records"), read_table(spark, root, "startups"),
+                 "landed_records", out_base, version, runs_path, quarantine_path, derived_base)
 
 
 def feed_records_as_landed(payloads: DataFrame) -> DataFrame:
     """Union-source records shaped as landed raw records (one batch, text numbers)."""
-    from fundscope.sources.feeds import union_sources
     records, _ = union_sources(payloads)
     return records.select(
         "seq", F.lit(0).cast("bigint").alias("batch_id"), "source", "name", "legal_name",
@@ -150,15 +162,19 @@ def feed_records_as_landed(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_feed_payloads(spark: SparkSession, root: str, out_base: str | None = None,
-                         runs_path: str | None = None) -> DataFrame:
-    """Whole ingestion: payloads -> records -> clean, validate, merge -> audit."""
-    startups = read_table(spark, root, "startups")
-    landed = feed_records_as_landed(read_table(spark, root, "feed_payloads"))
-    records = landed_for_load(landed)
-    decided = matching.dedupe_batch(records, startups)
-    merged = matching.upsert_companies(decided, startups)
-    if out_base:
-        merged = spark.read.parquet(write_version(merged, out_base, "final"))
-    if runs_path:
-        append_rows(matching.run_audit(decided), runs_path)
-    return merged.select(*LOADED_COLUMNS)
+                         version: int = 1, runs_path: str | None = None,
+                         quarantine_path: str | None = None, log_path: str | None = None,
+                         derived_base: str | None = None) -> DataFrame:
+    """Whole ingestion: payloads -> records -> clean, validate, merge -> audit.
+
+    ``log_path`` gets one row per source with the number of items read from it.
+    """
+    payloads = read_table(spark, root, "feed_payloads")
+    landed = feed_records_as_landed(payloads)
+    if quarantine_path:
+        append_rows(quality.quarantined_payloads(payloads, payload_items(payloads)),
+                    quarantine_path)
+    if log_path:
+        log_collection(payload_audit(payloads), log_path)
+    return _load(landed, read_table(spark, root, "startups"), "feed_payloads", out_base, version,
+                 runs_path, quarantine_path, derived_base)

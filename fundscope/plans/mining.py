@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import patterns, segments, text
+from fundscope.sources.sinks import replace_table
 from fundscope.sources.tables import read_table
 
 
@@ -36,8 +37,10 @@ def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return text.word_frequencies(_startups(spark, root))
 
 
-def build_text_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return text.build_text_analysis(_startups(spark, root))
+def build_text_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the derived table; ``out`` is replaced in full."""
+    built = text.build_text_analysis(_startups(spark, root))
+    return replace_table(built, out) if out else built
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +51,10 @@ def segment_companies(spark: SparkSession, root: str) -> DataFrame:
     return segments.segment_companies(_startups(spark, root))
 
 
-def build_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return segments.build_predictions(_startups(spark, root))
+def build_predictions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild the derived table; ``out`` is replaced in full."""
+    built = segments.build_predictions(_startups(spark, root))
+    return replace_table(built, out) if out else built
 
 
 def failure_risk(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import insights, prepare, quality
-from fundscope.sources.tables import read_table
+from fundscope.schemas import TABLES
+from fundscope.sources.sinks import existing_rows, replace_table
+from fundscope.sources.tables import read_table, table_path
 
 
 def _startups(spark: SparkSession, root: str) -> DataFrame:
@@ -60,12 +62,22 @@ def find_orphans(spark: SparkSession, root: str) -> DataFrame:
                                 _startups(spark, root), read_table(spark, root, "investors"))
 
 
-def cascade_delete_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Delete the closed companies; returns the surviving investment links."""
+def cascade_delete_companies(spark: SparkSession, root: str,
+                             out_root: str | None = None) -> DataFrame:
+    """Delete the closed companies; returns the surviving investment links.
+
+    ``out_root``, another table folder, receives the surviving companies, rounds,
+    links and derived rows.
+    """
     startups = _startups(spark, root)
     closed = startups.filter(F.col("operating_status") == "closed").select("startup_id")
+    derived = {name: existing_rows(spark, table_path(root, name), TABLES[name])
+               for name in ("text_analysis", "predictions")}
     out = quality.cascade_delete(startups, read_table(spark, root, "funding_rounds"),
-                                 read_table(spark, root, "startup_investors"), closed)
+                                 read_table(spark, root, "startup_investors"), closed, derived)
+    if out_root:
+        out = {name: replace_table(table, table_path(out_root, name))
+               for name, table in out.items()}
     return out["startup_investors"].drop("created_at")
 
 

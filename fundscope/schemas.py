@@ -74,6 +74,7 @@ TABLES: dict[str, str] = {
     "feed_payloads": FEED_PAYLOADS,
     "company_pages": COMPANY_PAGES,
     "landed_records": LANDED_RECORDS,
+    "hot_records": LANDED_RECORDS,
     "scraping_logs": SCRAPING_LOGS,
     "etl_runs": ETL_RUNS,
     "text_analysis": TEXT_ANALYSIS,
