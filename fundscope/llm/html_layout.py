@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fundscope.llm.common import read_documents
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript title datalist iframe object svg math "
+HIDDEN = set("script style template noscript title datalist iframe object svg math "
              "audio video canvas select".split())
 #: Blocks with a blank line before and after them.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
@@ -37,7 +37,6 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "option": ({"option"}, {"select"}),
-    "body": ({"head"}, set()),
 }
 #: A paragraph ends where another block starts, but not outside these.
 PARAGRAPH_SCOPE = {"td", "th", "li", "table", "caption", "button"}
@@ -79,7 +78,9 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag, attrs):
-        if tag == "html":
+        # Authors may leave out the end of the head and the start of the body. All that belongs
+        # in a head is hidden by itself, so the head needs no element that could stay open.
+        if tag in ("html", "head"):
             return
         if tag in BLOCKS:
             self._close({"p"}, PARAGRAPH_SCOPE)

@@ -11,6 +11,8 @@ from fundscope.llm.html_layout import extract_text, visible_text
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<head><title>T</title></head><body>a<p>b<p>c <b> d</b>e</body>", "a\n\nb\n\nc de"),
     ("<div>a</div><div>b<br>c</div>", "a\nb\nc"),
+    ("<head><title>T</title><p>Hello", "Hello"),
+    ("<html><head><meta charset=utf-8><style>p{}</style>\n<script>1</script> Hello<p>you", "Hello\n\nyou"),
     ("<ul><li>a<li>b<ol><li>x<li>y</ol><li>c</ul>z", "- a\n- b\n  1. x\n  2. y\n- c\n\nz"),
     ("<table><caption>T</caption><tr><th>name<th>n<tr><td>long name<td>1<tr><td>é<td>20</table>",
      "T\nname       n\nlong name  1\né          20"),
