@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WOR
     for size in sizes or [SHINGLE_WORDS]:
         own = windows.where(F.least("n", F.lit(SHINGLE_WORDS)) == size)
         places = _places(texts, own, size, window_words)
-        counts = counts if counts is not None else places.where("place = 0")
+        counts = counts if counts is not None else places.where("counted")
         hits = _verified(places.where("known"), own, size, window_words)
         found = hits if found is None else found.unionByName(hits)
     covered = found.groupBy("row").agg(
@@ -92,7 +92,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WOR
 
 
 def _places(texts: DataFrame, windows: DataFrame, size: int, window_words: int) -> DataFrame:
-    """Places of documents where a benchmark shingle starts, and place 0 of every document.
+    """Places of documents where a benchmark shingle starts, and one ``counted`` row per document.
 
     One scan of the documents serves the counts of all shingles, the search and
     the number of words. The benchmark's shingles are broadcast in blocks of
@@ -113,6 +113,7 @@ def _places(texts: DataFrame, windows: DataFrame, size: int, window_words: int)
                 .where("known" if block else "known or place = 0")
                 .select("row", "id", "text_hash", "n_words", "place", "shingle",
                         F.coalesce("known", F.lit(False)).alias("known"),
+                        ((F.col("place") == 0) & F.lit(block == 0)).alias("counted"),
                         F.when(F.col("known"), F.slice(
                             "words", F.greatest(F.col("place") - before, F.lit(0)) + 1,
                             before + window_words)).alias("context")))

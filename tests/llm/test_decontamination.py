@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from fundscope.llm import decontamination
 from fundscope.llm.decontamination import drop_leaks, find_leaks
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -51,6 +52,18 @@ def test_equals_brute_force(spark):
     assert {r.doc_id for r in clean.collect()} == {r.doc_id for r in found if not r.n_hit}
 
 
+def test_large_benchmark_counts_each_document_once(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 2)
+    passage = [f"w{i}" for i in range(16)]
+    items = [(1, " ".join(passage))]
+    texts = [" ".join(passage[i:]) for i in range(12)]
+    found = find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING"),
+                       spark.createDataFrame(items, "item_id BIGINT, text STRING")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(12))
+    for r in found:
+        assert (r.n_words, r.n_hit, r["items"]) == brute(texts[r.doc_id], items)
+
+
 def test_empty_inputs(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id BIGINT, text STRING")
     table = spark.createDataFrame([(1, "a b c")], "item_id BIGINT, text STRING")
