@@ -9,6 +9,8 @@ cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from unicodedata import east_asian_width
@@ -43,8 +45,9 @@ PARAGRAPH_SCOPE = {"td", "th", "li", "table", "caption", "button"}
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
-#: Elements nested deeper than this are treated as siblings, as browsers do.
-MAX_DEPTH = 200
+#: Lines are moved in by at most this many columns, or the blanks of a page of nested lists
+#: would grow with the square of its length. Marks and texts are kept at any depth.
+MAX_INDENT = 1_000
 
 
 @dataclass
@@ -68,14 +71,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        self.places = defaultdict(list)  # of the open elements of each tag
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
 
     def _close(self, names: set[str], scope: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in names:
-                del self.open[i:]
-                return
-            if self.open[i].tag in scope:
-                return
+        place = self._innermost(names)
+        if place > self._innermost(scope):
+            for element in self.open[place:]:
+                self.places[element.tag].pop()
+            del self.open[place:]
 
     def handle_starttag(self, tag, attrs):
         # Authors may leave out the end of the head and the start of the body. All that belongs
@@ -88,7 +94,8 @@ class TreeBuilder(HTMLParser):
             self._close(*IMPLIED[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
@@ -108,30 +115,58 @@ class Layout:
     def __init__(self):
         self.lines: list[str] = []
         self.inline: list[str] = []
+        self.start = 0  # of the innermost indented block
+        self.indent = 0
+        self.marks: list[str] = []  # that wait for the first line of their block
 
     def text(self, data: str) -> None:
         self.inline.append(SPACE.sub(" ", data))
 
+    def add(self, line: str) -> None:
+        if line:
+            marks = "".join(self.marks)
+            line = " " * min(self.indent, MAX_INDENT) + marks + line
+            self.indent += len(marks)
+            self.marks = []
+        self.lines.append(line)
+
     def end_line(self, folded: bool = True) -> None:
         line = "".join(self.inline)
         line = re.sub(" +", " ", line).strip(" ") if folded else line.rstrip()
         self.inline = []
         if line:
-            self.lines.append(line)
+            self.add(line)
 
     def blank(self) -> None:
         self.end_line()
-        if self.lines and self.lines[-1]:
+        if len(self.lines) > self.start and self.lines[-1]:
             self.lines.append("")
 
     def result(self) -> list[str]:
         self.end_line()
-        while self.lines and not self.lines[-1]:
+        while len(self.lines) > self.start and not self.lines[-1]:
             self.lines.pop()
         return self.lines
 
 
-def render(element: Element, layout: Layout, preformatted: bool = False) -> None:
+#: A step of the renderer: it yields the steps that it needs and is sent their results.
+Step = Generator["Step", object, object]
+
+
+def finished(step: Step) -> object:
+    """The result of a step. Open steps are kept in a list, so pages may nest to any depth."""
+    steps, result = [step], None
+    while steps:
+        try:
+            steps.append(steps[-1].send(result))
+            result = None
+        except StopIteration as end:
+            steps.pop()
+            result = end.value
+    return result
+
+
+def render(element: Element, layout: Layout, preformatted: bool = False) -> Step:
     """Write the visible text below an element."""
     number = 0
     for child in element.children:
@@ -139,7 +174,7 @@ def render(element: Element, layout: Layout, preformatted: bool = False) -> None
             if preformatted:
                 *before, last = child.split("\n")
                 for line in before:
-                    layout.lines.append("".join([*layout.inline, line]).rstrip())
+                    layout.add("".join([*layout.inline, line]).rstrip())
                     layout.inline = []
                 layout.inline.append(last)
             else:
@@ -154,37 +189,42 @@ def render(element: Element, layout: Layout, preformatted: bool = False) -> None
             layout.text(child.attributes.get("alt") or "")
         elif tag == "table":
             layout.blank()
-            layout.lines.extend(table_lines(child))
+            for line in (yield table_lines(child)):
+                layout.add(line)
             layout.blank()
         elif tag == "li":
             number += 1
-            mark = f"{number}. " if element.tag == "ol" else "- "
-            layout.end_line()
-            layout.lines.extend(indented(child, mark))
+            yield indented(child, layout, f"{number}. " if element.tag == "ol" else "- ")
         elif tag in ("dd", "blockquote"):
-            layout.end_line()
-            layout.lines.extend(indented(child, "  "))
+            yield indented(child, layout, "  ")
         elif tag in BLOCKS:
             around = layout.blank if tag in SPACED and element.tag != "li" else layout.end_line
             around()
-            render(child, layout, preformatted or tag == "pre")
+            yield render(child, layout, preformatted or tag == "pre")
             layout.end_line(folded=not (preformatted or tag == "pre"))
             around()
         else:
-            render(child, layout, preformatted)
+            yield render(child, layout, preformatted)
 
 
-def lines_of(element: Element) -> list[str]:
+def lines_of(element: Element) -> Step:
     layout = Layout()
-    render(element, layout)
+    yield render(element, layout)
     return layout.result()
 
 
-def indented(element: Element, mark: str) -> list[str]:
-    """An element's lines, the first behind ``mark`` and the others under it."""
-    lines = lines_of(element)
-    return [(mark if i == 0 else " " * len(mark)) + line if line else ""
-            for i, line in enumerate(lines)]
+def indented(element: Element, layout: Layout, mark: str) -> Step:
+    """Write an element's lines, the first behind ``mark`` and the others under it."""
+    layout.end_line()
+    start, layout.start = layout.start, len(layout.lines)
+    layout.marks.append(mark)
+    yield render(element, layout)
+    layout.result()
+    layout.start = start
+    if layout.marks:
+        layout.marks.pop()
+    else:
+        layout.indent -= len(mark)
 
 
 def width(text: str) -> int:
@@ -192,7 +232,7 @@ def width(text: str) -> int:
     return len(text) if text.isascii() else sum(1 + (east_asian_width(c) in "WF") for c in text)
 
 
-def table_lines(table: Element) -> list[str]:
+def table_lines(table: Element) -> Step:
     """Rows with their cells in aligned columns; other texts of the table come first."""
     rows, before = [], []
 
@@ -203,16 +243,18 @@ def table_lines(table: Element) -> list[str]:
             elif child.hidden():
                 continue
             elif child.tag in ("thead", "tbody", "tfoot"):
-                visit(child)
+                yield visit(child)
             elif child.tag == "tr":
-                rows.append([" ".join(filter(None, lines_of(c))) for c in child.children
-                             if isinstance(c, Element) and not c.hidden()]
-                            + [c.strip() for c in child.children if isinstance(c, str)
-                               and c.strip()])
+                cells = []
+                for c in child.children:
+                    if isinstance(c, Element) and not c.hidden():
+                        cells.append(" ".join(filter(None, (yield lines_of(c)))))
+                rows.append(cells + [c.strip() for c in child.children if isinstance(c, str)
+                                     and c.strip()])
             else:
-                before.extend(lines_of(Element("div", {}, [child])))
+                before.extend((yield lines_of(Element("div", {}, [child]))))
 
-    visit(table)
+    yield visit(table)
     columns = [0] * max(map(len, rows), default=0)
     for row in rows:
         for i, cell in enumerate(row):
@@ -226,7 +268,7 @@ def visible_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
-    return "\n".join(lines_of(builder.root))
+    return "\n".join(finished(lines_of(builder.root)))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", output: str = "text") -> DataFrame:

@@ -32,6 +32,19 @@ def test_deep_and_long_pages():
     assert visible_text("<p>w</p>" * 50_000).count("w") == 50_000
 
 
+@pytest.mark.parametrize("outer", ["<span>", "<div>"])
+def test_deep_elements_stay_what_they_are(outer):
+    page = ("a<script>var t</script><b hidden>no</b><i style='display:none'>no <u>no</u></i>"
+            "<table><tr><td>long<td>b<tr><td>c<td>d</table>")
+    assert visible_text(outer * 5_000 + page) == "a\n\nlong  b\nc     d"
+
+
+def test_deep_lists():
+    lines = visible_text("<ul><li>x" * 3_000).split("\n")
+    assert len(lines) == 3_000 and all(line.endswith("- x") for line in lines)
+    assert lines[100] == " " * 200 + "- x"
+
+
 def test_rows_pass_through(spark):
     pages = spark.createDataFrame([(1, "<p>a", "u"), (1, "<p>a", "u"), (None, None, None)],
                                   "page_id BIGINT, html STRING, url STRING")
