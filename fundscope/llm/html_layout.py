@@ -22,8 +22,16 @@ from pyspark.sql import functions as F
 from fundscope.llm.common import read_documents
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("script style template noscript title datalist iframe object svg math "
-             "audio video canvas select".split())
+HIDDEN = set("script style template noscript title datalist iframe object audio "
+             "video canvas".split())
+#: Parts of formulas and drawings that are not shown.
+HIDDEN_PARTS = set("annotation annotation-xml mphantom defs desc metadata symbol clippath mask "
+                   "pattern marker".split())
+#: Opening one of these ends a formula or drawing that was left open, except in its text parts.
+OUTSIDE = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img "
+              "li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u "
+              "ul var".split())
+TEXT_PARTS = set("mi mo mn ms mtext annotation-xml desc title".split())
 #: Blocks with a blank line before and after them.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCKS = SPACED | set("html body div article section nav header footer main aside address form "
@@ -57,11 +65,15 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    #: "math", "svg" or, for the texts of a drawing, "text"; empty for all other elements.
+    inside: str = ""
 
     def hidden(self) -> bool:
         a = self.attributes
         return (self.tag in HIDDEN or "hidden" in a or bool(
-            a.get("style") and INVISIBLE_STYLE.search(a["style"])))
+            a.get("style") and INVISIBLE_STYLE.search(a["style"]))
+            or bool(self.inside) and (self.tag in HIDDEN_PARTS or a.get("display") == "none"
+                                      or a.get("visibility") == "hidden"))
 
 
 class TreeBuilder(HTMLParser):
@@ -88,11 +100,20 @@ class TreeBuilder(HTMLParser):
         # in a head is hidden by itself, so the head needs no element that could stay open.
         if tag in ("html", "head"):
             return
+        if self.open[-1].inside and tag in OUTSIDE and self.open[-1].tag not in TEXT_PARTS:
+            self._close({"svg", "math"}, {"foreignobject"})
         if tag in BLOCKS:
             self._close({"p"}, PARAGRAPH_SCOPE)
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
-        element = Element(tag, dict(attrs))
+        inside = self.open[-1].inside
+        if tag in ("svg", "math"):
+            inside = tag
+        elif tag == "foreignobject":
+            inside = ""
+        elif inside == "svg" and tag == "text":
+            inside = "text"
+        element = Element(tag, dict(attrs), inside=inside)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.places[tag].append(len(self.open))
@@ -100,13 +121,17 @@ class TreeBuilder(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        # Only formulas and drawings have elements that end in their start tag.
+        if self.open[-1].inside and self.open[-1].tag == tag:
+            self._close({tag}, set())
 
     def handle_endtag(self, tag):
         scope = {"table"} if tag in ("td", "th", "li", "p", "b", "i", "span") else set()
         self._close({tag}, scope)
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        if self.open[-1].inside != "svg":  # drawings show the texts of their text elements only
+            self.open[-1].children.append(data)
 
 
 class Layout:
@@ -166,6 +191,32 @@ def finished(step: Step) -> object:
     return result
 
 
+def shown_options(select: Element) -> list[Element]:
+    """The options that can be read: all of a list box, the chosen one of a menu."""
+    a = select.attributes
+    listed = "multiple" in a or (a.get("size") or "1").strip() not in ("0", "1")
+    options, open_ = [], [select]
+    while open_:
+        element = open_.pop()
+        if element.tag == "option":
+            options.append(element)
+        else:
+            open_.extend(c for c in reversed(element.children) if isinstance(c, Element)
+                         and not (listed and c.hidden()))
+    if listed:
+        return options
+    return ([o for o in options if "selected" in o.attributes][-1:]
+            or [o for o in options if "disabled" not in o.attributes][:1])
+
+
+def apart(element: Element, parent: Element) -> bool:
+    """Whether a part of a formula or drawing stands at a place of its own."""
+    a = element.attributes
+    return bool(element.inside) and (
+        element.tag in ("text", "mtd") or parent.tag == "mfrac"
+        or element.tag == "tspan" and "x" in a and ("y" in a or "dy" in a))
+
+
 def render(element: Element, layout: Layout, preformatted: bool = False) -> Step:
     """Write the visible text below an element."""
     number = 0
@@ -187,6 +238,18 @@ def render(element: Element, layout: Layout, preformatted: bool = False) -> Step
             layout.end_line()
         elif tag == "img":
             layout.text(child.attributes.get("alt") or "")
+        elif tag == "select":
+            for option in shown_options(child):
+                layout.text(" ")
+                if label := option.attributes.get("label"):
+                    layout.text(label)
+                else:
+                    yield render(option, layout)
+                layout.text(" ")
+        elif apart(child, element):
+            layout.text(" ")
+            yield render(child, layout, preformatted)
+            layout.text(" ")
         elif tag == "table":
             layout.blank()
             for line in (yield table_lines(child)):

@@ -22,6 +22,15 @@ from fundscope.llm.html_layout import extract_text, visible_text
     ("<dl><dt>k<dd>v<dt>l<dd>w</dl>", "k\n  v\nl\n  w"),
     ("<table><tr><td>a<table><tr><td>b</table><td>c</table>", "a b  c"),
     ("<img alt='photo'> by me", "photo by me"),
+    ("<p>So <math><semantics><mrow><mi>E</mi><mo>=</mo><mfrac><mi>a</mi><mn>2</mn></mfrac></mrow>"
+     "<annotation>E=\\frac</annotation></semantics></math>.", "So E= a 2 ."),
+    ("<svg><title>no</title><defs><text>no</text></defs>no<path d='M0'/><desc/><g><text>Sales</text>"
+     "<text>20<tspan>26</tspan></text></g></svg> up", "Sales 2026 up"),
+    ("<svg><defs><path><p>after", "after"),
+    ("<svg><foreignObject><div>in</div></foreignObject></svg><desc>out</desc>", "in\nout"),
+    ("Size<select><option>S<option selected>M<option>L</select>only", "Size M only"),
+    ("<select><option disabled>Pick<optgroup label=g><option>A<option>B</select>", "A"),
+    ("<select multiple><option>A<option hidden>B<option label=C>x</select>", "A C"),
 ])
 def test_layout(html, text):
     assert visible_text(html) == text
