@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from fundscope.llm import license_templates as lt
 
@@ -51,3 +52,24 @@ def test_notices():
     assert labels("Licensed under the Apache License, Version 2.0.") == {"apache-notice"}
     assert labels("Licensed under CC BY-NC 4.0.") == {"cc-by-restricted"}
     assert labels("Licensed under the Apache Licence, Version 2.0.") == set()
+
+
+def test_shared_openings_are_no_full_notice(spark):
+    def plain(template):
+        """The template's text with every optional part and the first of all choices."""
+        text = re.sub(r"<<\w+=([^|>]*)[^>]*>>", r"\1", template)
+        return re.sub(r"<<\w+:\d+>>", "The Authors", text).replace("[[", "").replace("]]", "")
+
+    mit = plain(lt.MIT_OPENING + lt.MIT_REST)
+    bsd = [plain(t) for t, label in lt.TEMPLATES.items() if label == "bsd-text"]
+    # Altered copies are made up for the test.
+    cases = [(mit, "mit-text", 1.0), *((t, "bsd-text", 1.0) for t in bsd),
+             (mit.replace("to deal in", "to deal with"), "mit-opening", 0.5),
+             (mit.replace("the software is provided", "use it for good the software is provided"),
+              "mit-opening", 0.5),
+             (bsd[0].replace("this software is provided", "3 all advertising must name us this software "
+                             "is provided"), "bsd-opening", 0.5),
+             (lt.BSD_OPENING, "bsd-opening", 0.5)]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id INT, text STRING")
+    for r in lt.find_licenses(docs).collect():
+        assert (r.license["labels"], r.license.score) == cases[r.doc_id][1:], r.doc_id
