@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,27 +69,63 @@ def _canonical_order(centers: list[list[float]]) -> dict[int, int]:
     return {low: 0, other: 1, high: 2, older: 3}
 
 
+def _distances(centers: list[list[float]]) -> Column:
+    """Squared distances of a company's ``x`` to all centres."""
+    return F.array(*[sum(((F.col("x")[i] - F.lit(v)) ** 2 for i, v in enumerate(c)), F.lit(0.0))
+                     for c in centers])
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    """Number of the nearest centre, from 0."""
+    d = _distances(centers)
+    return (F.array_position(d, F.array_min(d)) - 1).cast("int")
+
+
+def _settled(points: DataFrame, centers: list[list[float]]) -> tuple[float, list[list[float]]]:
+    """Go on with k-means steps until no company is nearer to another cluster's mean.
+
+    Returns the cost and the centres that assign the companies. Distances that
+    differ by rounding only count as equal, so the steps come to an end.
+    """
+    before = None
+    while True:
+        d = _distances(centers)
+        own = d[_nearest(before or centers)]
+        found = points.groupBy(_nearest(centers).alias("c")).agg(
+            F.array(*[F.avg(F.col("x")[i]) for i in range(len(centers[0]))]).alias("mean"),
+            F.count_if(own > F.array_min(d) + 1e-10).alias("moved"), F.sum(own).alias("cost")).collect()
+        if before and not any(r.moved for r in found):
+            return sum(r.cost for r in found), before
+        means = {r.c: list(r["mean"]) for r in found}
+        before, centers = centers, [means.get(i, c) for i, c in enumerate(centers)]
+
+
 def segment_companies(startups: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42,
                       max_iter: int = 100, as_of_year: int | None = None) -> DataFrame:
-    """k-means segments on the standardized features: best of ``n_init`` starts."""
+    """k-means segments on the standardized features: best of ``n_init`` starts.
+
+    A fit that has not converged after ``max_iter`` steps goes on until it has.
+    """
     z = standardize_features(startups, as_of_year)
     vectors = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(z) \
-        .select("startup_id", "features").persist()
+        .select("startup_id", "features", vector_to_array("features").alias("x")).persist()
     best = None
     try:
         for i in range(n_init):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
                            featuresCol="features", predictionCol="fitted").fit(vectors)
             cost = model.summary.trainingCost
+            centers = [list(map(float, c)) for c in model.clusterCenters()]
+            if model.summary.numIter >= max_iter:
+                cost, centers = _settled(vectors, centers)
             if best is None or cost < best[0]:
-                best = (cost, model)
-        model = best[1]
-        centers = [list(map(float, c)) for c in model.clusterCenters()]
+                best = (cost, centers)
+        centers = best[1]
         mapping = _canonical_order(centers)
         renumber = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
         labels = F.create_map(*[F.lit(x) for kv in CLUSTER_LABELS.items() for x in kv])
-        out = model.transform(vectors).select(
-            "startup_id", F.element_at(renumber, F.col("fitted")).cast("int").alias("cluster_id"))
+        out = vectors.select(
+            "startup_id", F.element_at(renumber, _nearest(centers)).cast("int").alias("cluster_id"))
         return out.select(
             "startup_id", "cluster_id",
             F.coalesce(F.element_at(labels, F.col("cluster_id")),

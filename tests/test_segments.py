@@ -62,8 +62,9 @@ def test_risk_histogram_and_tiers(spark, startups):
     assert counts.high_count + counts.medium_count + counts.low_count == counts.total_count == n
 
 
-def test_segments_laws(spark, startups):
-    seg = segments.segment_companies(startups, n_init=3)
+@pytest.mark.parametrize("limits", [{"n_init": 3}, {"n_init": 2, "max_iter": 1}])
+def test_segments_laws(spark, startups, limits):
+    seg = segments.segment_companies(startups, **limits)
     z = segments.standardize_features(startups)
     j = z.join(seg, "startup_id").collect()
     assert len(j) == startups.count()
