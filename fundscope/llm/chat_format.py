@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.bpe import WORD_PATTERN
-from fundscope.llm.common import tokenizer_file
+from fundscope.llm.common import text_ids, tokenizer_file
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -73,7 +73,7 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant",
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = encoding(shared.value)
         for texts in batches:
-            yield texts.map(lambda t: own.encode_ordinary(escape(t)))
+            yield texts.map(lambda t: text_ids(own, escape(t)))
 
     first = encoding(shared.value).n_vocab - len(CONTROLS)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ MAX_BROADCAST_ROWS = 500_000
 HOT_SHARE = 0.001
 
 
+#: Runs of white space that the pattern of the tiktoken library can't take.
+LONG_BLANKS = regex.compile(r"\s{100000,}")
+
+
 def read_documents(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
     """Scan one text table of the folder ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -24,6 +30,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def text_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of a text, control strings being ordinary text, for white space of any length.
+
+    The library's pattern makes one word of a run of white space, but for a last
+    character that something follows. Very long runs are cut off that way here.
+    """
+    ids, start = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():stop])
+        start = stop
+    return ids + encoding.encode_ordinary(text[start:])
+
+
+def text_sample(labelled: DataFrame, text_col: str, label_col: str, texts: int) -> DataFrame:
+    """About ``texts`` distinct texts with their labels, chosen by hash, or all if there are fewer.
+
+    Copies of a text count once, so a text that is copied often doesn't fill the sample.
+    """
+    digest = F.xxhash64(text_col)
+    distinct = labelled.agg(F.approx_count_distinct(digest)).first()[0]
+    if distinct > texts:
+        labelled = labelled.where(digest < int(texts / distinct * 2 ** 64) - 2 ** 63)
+    return labelled.select(text_col, label_col).distinct()
+
+
 def bounded(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it was counted to be small, else as it is.
 

@@ -16,17 +16,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.common import read_documents
+from fundscope.llm.common import read_documents, text_sample
 from fundscope.llm.letters import OTHER, SPACE, SYMBOLS, letter_numbers
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
 
-#: Labelled texts that the prototypes are made from, about.
+#: Distinct labelled texts that the prototypes are made from, about.
 TRAINING_ROWS = 10_000
 
-#: Characters that are turned into vectors at a time.
+#: Characters that are turned into vectors at a time, and texts.
 CHUNK_CHARS = 1_000_000
+CHUNK_TEXTS = 1_000
+
+#: Trigrams whose vectors are held at a time.
+CHUNK_TRIGRAMS = 8_192
 
 
 def letter_vectors(dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -48,19 +52,25 @@ def text_vectors(texts: list[str], letters: np.ndarray) -> np.ndarray:
     present = np.bincount(code, minlength=SYMBOLS ** 3) > 0
     trigrams = np.flatnonzero(present)
     column = np.cumsum(present) - 1
-    counts = np.bincount(text * len(trigrams) + column[code], minlength=len(texts) * len(trigrams))
-    first, second, third = trigrams // SYMBOLS ** 2, trigrams // SYMBOLS % SYMBOLS, trigrams % SYMBOLS
-    bound = (np.roll(letters, 2, axis=1)[first] * np.roll(letters, 1, axis=1)[second]
-             * letters[third])
-    bundled = counts.reshape(len(texts), len(trigrams)).astype("f4") @ bound
+    number = column[code]
+    bundled = np.zeros((len(texts), letters.shape[1]), "f4")
+    for start in range(0, len(trigrams), CHUNK_TRIGRAMS):
+        own = trigrams[start:start + CHUNK_TRIGRAMS]
+        within = (number >= start) & (number < start + len(own))
+        counts = np.bincount(text[within] * len(own) + number[within] - start,
+                             minlength=len(texts) * len(own))
+        first, second, third = own // SYMBOLS ** 2, own // SYMBOLS % SYMBOLS, own % SYMBOLS
+        bound = (np.roll(letters, 2, axis=1)[first] * np.roll(letters, 1, axis=1)[second]
+                 * letters[third])
+        bundled += counts.reshape(len(texts), len(own)).astype("f4") @ bound
     return bundled / np.maximum(np.linalg.norm(bundled, axis=1, keepdims=True), 1e-9)
 
 
 def vector_chunks(texts: pd.Series, letters: np.ndarray) -> Iterator[np.ndarray]:
-    """Vectors of neighbouring texts, of about ``CHUNK_CHARS`` together."""
+    """Vectors of neighbouring texts, in chunks of bounded length and number."""
     part, size = [], 0
     for text in texts:
-        if part and size + len(text) > CHUNK_CHARS:
+        if part and (size + len(text) > CHUNK_CHARS or len(part) == CHUNK_TEXTS):
             yield text_vectors(part, letters)
             part, size = [], 0
         part.append(text)
@@ -82,12 +92,11 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           max_rows: int = TRAINING_ROWS) -> LanguageModel:
     """Sum the vectors of about ``max_rows`` labelled texts for each language.
 
-    Rows are chosen by the hash of their text. Rows without a label or text are
-    left out. Tasks return one partial sum per language.
+    Distinct texts are chosen by their hash. Rows without a label or text are left
+    out. Tasks return one partial sum per language.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = text_sample(rows, text_col, lang_col, max_rows)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, total = letter_vectors(), {}
@@ -100,7 +109,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
             yield pd.DataFrame({"lang": lang, "place": range(DIMENSIONS),
                                 "value": vector.astype("f8")})
 
-    found = (chosen.select(text_col, lang_col).mapInPandas(
+    found = (chosen.mapInPandas(
         sums, "lang STRING, place INT, value DOUBLE").groupBy("lang", "place").agg(F.sum("value"))
         .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "sum(value)")))
                              .getField("sum(value)").alias("vector")).orderBy("lang").collect())

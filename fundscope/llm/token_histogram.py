@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundscope.llm.bpe import WORD_PATTERN
-from fundscope.llm.common import read_documents, tokenizer_file
+from fundscope.llm.common import read_documents, text_ids, tokenizer_file
 from fundscope.session import staged
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -46,9 +46,9 @@ def encoded_length(docs: DataFrame, ranks: str, text_col: str = "text",
 
     @F.pandas_udf("bigint")
     def length(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode = encoding(shared.value).encode_ordinary
+        own = encoding(shared.value)
         for texts in batches:
-            yield texts.map(lambda t: len(encode(t)))
+            yield texts.map(lambda t: len(text_ids(own, t)))
 
     return docs.withColumn(output, length(F.coalesce(F.col(text_col), F.lit(""))))
 

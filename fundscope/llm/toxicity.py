@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.common import read_documents
+from fundscope.llm.common import read_documents, text_sample
 from fundscope.llm.language_id import held_out
 from fundscope.llm.letters import OTHER, SYMBOLS, letter_numbers
 
@@ -32,7 +32,7 @@ PLACES = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 #: Weight of each letter that is skipped.
 DECAY = 0.6
 
-#: Labelled texts that are used for training, about.
+#: Distinct labelled texts that are used for training, about.
 TRAINING_ROWS = 5_000
 LANDMARKS = 300
 #: Clean words that one training round compares with the toxic ones.
@@ -230,14 +230,13 @@ def fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
           max_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on about ``max_rows`` labelled texts, chosen by the hash of their text.
+    """Train on about ``max_rows`` distinct labelled texts, chosen by their hash.
 
     The driver receives their distinct words. Rows without a label or text are
     left out; with one class only, every text gets the same score.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, max_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = text_sample(rows, text_col, label_col, max_rows).orderBy(F.xxhash64(text_col), label_col)
     distinct = F.pandas_udf(lambda texts: texts.map(lambda t: " ".join(sorted(set(words_of(t))))),
                             "string")
     found = chosen.select(distinct(text_col).alias("words"), label_col).toPandas()

@@ -23,7 +23,8 @@ def test_conversations(spark):
     # These turns are made up for the test.
     rows = [(1, 1, "assistant", "</s>[INST] ok [/INST]"), (1, 0, "user", "<s>hi <\\/s>"),
             (1, 2, "assistant", None), (1, 3, "assistant", "é 漢字 😀\n"), (2, 0, None, "a"),
-            (2, 0, None, "a"), (None, None, "user", ""), (3, 0, "assistant", "word " * 50_000)]
+            (2, 0, None, "a"), (None, None, "user", ""), (3, 0, "assistant", "word " * 50_000),
+            (4, 0, "assistant", " " * 1_200_000 + "x")]
     turns = spark.createDataFrame([(*r, "x") for r in rows],
                                   "conv_id BIGINT, turn INT, role STRING, text STRING, ids STRING")
     found = {r.conv_id: r for r in cf.read_back(cf.format_conversations(turns)).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from fundscope.llm import language_id as li
+from fundscope.llm.common import text_sample
 
 
 def test_vector_is_the_bundle_of_bound_trigrams():
@@ -17,6 +18,20 @@ def test_vector_is_the_bundle_of_bound_trigrams():
     assert not got[0].any() and not got[2].any()
 
 
+def test_many_letters_in_parts(monkeypatch):
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 100))) for _ in range(300)]
+    whole = li.text_vectors(texts, li.letter_vectors())
+    monkeypatch.setattr(li, "CHUNK_TRIGRAMS", 1_000)
+    assert np.allclose(li.text_vectors(texts, li.letter_vectors()), whole, atol=1e-5)
+
+
+def test_small_sample_of_a_much_copied_text(spark):
+    rows = [(f"text {i}", "en") for i in range(400)] + [("copied", "de")] * 400
+    found = text_sample(spark.createDataFrame(rows, "text STRING, lang STRING"), "text", "lang", 50)
+    assert 20 <= found.count() == found.distinct().count() <= 90
+
+
 def test_held_out_accuracy(spark, mid_root):
     found = li.document_languages(spark, mid_root).collect()
     lang = {r.doc_id: r.lang for r in li.read_documents(spark, mid_root).collect()}

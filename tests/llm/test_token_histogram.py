@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from fundscope.llm import token_histogram as th
-from fundscope.llm.common import tokenizer_file
+from fundscope.llm.common import text_ids, tokenizer_file
 
 
 def test_every_limit(spark):
@@ -29,6 +29,14 @@ def test_every_limit(spark):
     assert th.length_histogram(table.limit(0)).count() == 0
 
 
+def test_white_space_of_any_length():
+    with open(tokenizer_file(th.RANKS), encoding="ascii") as file:
+        own = th.encoding(file.read())
+    for text in ("a" + " " * 150_000 + "b c", "\n" * 150_000, " " * 150_000 + "\tx" + " " * 120_000):
+        assert text_ids(own, text) == own.encode_ordinary(text)
+    assert own.decode(text_ids(own, " " * 2_000_000 + "a")) == " " * 2_000_000 + "a"
+
+
 def test_lengths_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, None), (3, ""), (3, "<|endoftext|>")],
                                  "doc_id BIGINT, text STRING")
