@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,29 +80,40 @@ class BytePairCodec:
         return [w for part in self.cut.split(text)
                 for w in ([part] if part in self.special else self.words.findall(part))]
 
+    def pairs(self, symbols: np.ndarray, word: np.ndarray,
+              at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and merged symbol of the pairs that start at the places ``at``."""
+        after = np.minimum(at + 1, len(symbols) - 1)
+        key = symbols[at] << 32 | symbols[after]
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        known = (self.keys[place] == key) & (word[after] == word[at]) & (after > at)
+        return np.where(known, self.ranks[place], NO_RANK), self.merged[place]
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the number of ids of each word."""
         data = [w.encode() for w in words]
         symbols = self.byte_ids[np.frombuffer(b"".join(data), "u1")]
         word = np.repeat(np.arange(len(data)), [len(d) for d in data])
         done = []
+        rank, merged = self.pairs(symbols, word, np.arange(len(symbols)))
         while len(symbols):
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            pair = symbols << 32 | np.r_[symbols[1:], 0]
-            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == pair, self.ranks[at], NO_RANK)
-            rank[np.r_[first[1:], len(symbols)] - 1] = NO_RANK  # no pair spans two words
             size = np.diff(np.r_[first, len(symbols)])
             lowest = np.repeat(np.minimum.reduceat(rank, first), size)
             finished = lowest == NO_RANK
             done.append((word[finished], symbols[finished]))
             chosen = (rank == lowest) & ~finished
-            place = np.arange(len(symbols))
-            begins = chosen & ~np.r_[False, chosen[:-1]]
-            chosen &= (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0
-            symbols[chosen] = self.merged[at[chosen]]
+            if (chosen[1:] & chosen[:-1]).any():  # of pairs that overlap, every second is merged
+                place = np.arange(len(symbols))
+                begins = chosen & ~np.r_[False, chosen[:-1]]
+                chosen &= (place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0
+            symbols[chosen] = merged[chosen]
             keep = ~finished & ~np.r_[False, chosen[:-1]]
-            symbols, word = symbols[keep], word[keep]
+            symbols, word, rank, merged, chosen = (
+                x[keep] for x in (symbols, word, rank, merged, chosen))
+            # Only pairs with a new symbol have changed.
+            at = np.flatnonzero(chosen | np.r_[chosen[1:], False])
+            rank[at], merged[at] = self.pairs(symbols, word, at)
         word = np.concatenate([w for w, _ in done] or [np.zeros(0, "i8")])
         ids = np.concatenate([s for _, s in done] or [np.zeros(0, "i8")])
         return (ids[np.argsort(word, kind="stable")].astype("i4"),
@@ -112,13 +124,14 @@ class BytePairCodec:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         split = [self.split(t) for t in texts]
-        new = list(dict.fromkeys(w for words in split for w in words if w not in self.known))
+        every = list(chain.from_iterable(split))
+        new = [w for w in dict.fromkeys(every) if w not in self.known]
         if new:
             ids, sizes = self.merge(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.flat, self.sizes = np.r_[self.flat, ids], np.r_[self.sizes, sizes]
         counts = np.array([len(words) for words in split], "i8")
-        word = np.fromiter((self.known[w] for words in split for w in words), "i8", counts.sum())
+        word = np.fromiter(map(self.known.__getitem__, every), "i8", len(every))
         size = self.sizes[word]
         ends = np.cumsum(size)
         source = np.repeat((np.cumsum(self.sizes) - self.sizes)[word] - (ends - size), size)
@@ -201,10 +214,31 @@ def decode(tokens: DataFrame, vocabulary: str, ids_col: str = "ids",
 
 
 def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Ids of each document, their number, and digests of the ids and of the decoded text."""
-    vocabulary = vocabulary or tokenizer_file(VOCABULARY)
-    encoded = encode(docs.select("doc_id", "text"), vocabulary).select("doc_id", "ids")
-    return decode(encoded, vocabulary).select(
+    """Ids of each document, their number, and digests of the ids and of the decoded text.
+
+    Texts are encoded and decoded in one pass, so each core holds one codec.
+    """
+    with open(vocabulary or tokenizer_file(VOCABULARY), encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(shared.value)
+        for batch in batches:
+            texts = batch.column("text")
+            for part in chunks(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
+                rows = batch.slice(part.start, part.stop - part.start)
+                ids, sizes = own.encode([t or "" for t in rows.column("text").to_pylist()])
+                ends = np.r_[0, np.cumsum(sizes)]
+                decoded = [own.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32())),
+                     pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
+
+    kept = docs.select("doc_id", "text")
+    schema = StructType([kept.schema["doc_id"], StructField("ids", ArrayType(IntegerType())),
+                         StructField("decoded", StringType())])
+    return kept.mapInArrow(run, schema).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), "ids")

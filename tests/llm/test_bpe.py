@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 from hypothesis import given, settings
@@ -55,4 +56,7 @@ def test_documents(spark):
     back = bpe.decode(tokens, path, output="back").collect()
     assert {r.doc_id: r.back for r in back} == {i: t or "" for i, t in enumerate(texts)}
     assert bpe.round_trip(docs.limit(0)).count() == 0
-    assert {r.doc_id: r.n_tokens for r in bpe.round_trip(docs).collect()}[1] == 0
+    stored = {r.doc_id: r for r in tokens.collect()}
+    for r in bpe.round_trip(docs).collect():
+        assert (r.n_tokens, r.ids) == (len(stored[r.doc_id].ids), stored[r.doc_id].ids)
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
