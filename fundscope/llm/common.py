@@ -45,12 +45,15 @@ def text_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids + encoding.encode_ordinary(text[start:])
 
 
-def text_sample(labelled: DataFrame, text_col: str, label_col: str, texts: int) -> DataFrame:
+def text_sample(labelled: DataFrame, text_col: str, label_col: str, texts: int,
+                hash_col: str | None = None) -> DataFrame:
     """About ``texts`` distinct texts with their labels, chosen by hash, or all if there are fewer.
 
     Copies of a text count once, so a text that is copied often doesn't fill the sample.
+    If the rows come from a join, ``hash_col`` should name the ``xxhash64`` of the text,
+    taken before it; then only texts of the sample pass through the join.
     """
-    digest = F.xxhash64(text_col)
+    digest = F.col(hash_col) if hash_col else F.xxhash64(text_col)
     distinct = labelled.agg(F.approx_count_distinct(digest)).first()[0]
     if distinct > texts:
         labelled = labelled.where(digest < int(texts / distinct * 2 ** 64) - 2 ** 63)

@@ -229,14 +229,16 @@ def fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          max_rows: int = TRAINING_ROWS) -> ToxicityModel:
+          max_rows: int = TRAINING_ROWS, hash_col: str | None = None) -> ToxicityModel:
     """Train on about ``max_rows`` distinct labelled texts, chosen by their hash.
 
     The driver receives their distinct words. Rows without a label or text are
-    left out; with one class only, every text gets the same score.
+    left out; with one class only, every text gets the same score. ``hash_col`` is
+    that of ``text_sample``.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = text_sample(rows, text_col, label_col, max_rows).orderBy(F.xxhash64(text_col), label_col)
+    chosen = (text_sample(rows, text_col, label_col, max_rows, hash_col)
+              .orderBy(F.xxhash64(text_col), label_col))
     distinct = F.pandas_udf(lambda texts: texts.map(lambda t: " ".join(sorted(set(words_of(t))))),
                             "string")
     found = chosen.select(distinct(text_col).alias("words"), label_col).toPandas()
@@ -283,7 +285,9 @@ def corpus_model(spark: SparkSession, root: str) -> ToxicityModel:
     """A model learnt from three quarters of the labelled documents."""
     labels = (read_documents(spark, root, "labels").select("doc_id", "toxic")
               .where(F.col("doc_id").isNotNull() & ~held_out("doc_id", 4, 2)))
-    return train(read_documents(spark, root).select("doc_id", "text").join(labels, "doc_id"))
+    docs = read_documents(spark, root).select("doc_id", "text",
+                                              F.xxhash64("text").alias("text_hash"))
+    return train(docs.join(labels, "doc_id"), hash_col="text_hash")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
