@@ -23,7 +23,7 @@ NAME_EQUALITY = "UNICODE_CI_AI_RTRIM"
 
 
 @pandas_udf(DecimalType(18, 2))
-def _equal_share(amount: pd.Series, parts: pd.Series) -> pd.Series:
+def equal_share(amount: pd.Series, parts: pd.Series) -> pd.Series:
     """The double nearest to amount / parts, rounded to cents by its exact binary value.
 
     Ties go to even.  Python's exact rational and binary arithmetic states
@@ -52,7 +52,7 @@ def allocate_round(rounds: DataFrame, writes: DataFrame) -> DataFrame:
                             (F.row_number().over(ordered) == 1).alias("is_lead_investor"))
     j = p.join(rounds.select("round_id", "startup_id", "amount_raised_usd"), "round_id")
     return j.select("round_id", "investor_id", "startup_id", "is_lead_investor",
-                    _equal_share(F.col("amount_raised_usd"), F.col("n"))
+                    equal_share(F.col("amount_raised_usd"), F.col("n"))
                     .alias("investment_amount_usd"))
 
 

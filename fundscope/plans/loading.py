@@ -7,15 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import links, matching, quality
+from fundscope.operators import deals, links, matching, merging, quality
 from fundscope.operators.prepare import transform_records
 from fundscope.operators.segments import build_predictions
 from fundscope.operators.text import build_text_analysis
 from fundscope.plans.collecting import log_collection, payload_audit, payload_items
 from fundscope.plans.run_log import logged_runs
+from fundscope.session import staged
+from fundscope.schemas import TABLES
 from fundscope.sources.feeds import union_sources
-from fundscope.sources.sinks import append_rows, replace_table, write_version
-from fundscope.sources.tables import read_table
+from fundscope.sources.sinks import append_rows, existing_rows, replace_table, write_version
+from fundscope.sources.tables import read_table, table_path
 
 
 def refresh_company_totals(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -178,3 +180,49 @@ def ingest_feed_payloads(spark: SparkSession, root: str, out_base: str | None =
         log_collection(payload_audit(payloads), log_path)
     return _load(landed, read_table(spark, root, "startups"), "feed_payloads", out_base, version,
                  runs_path, quarantine_path, derived_base)
+
+
+def merge_duplicate_companies(spark: SparkSession, root: str,
+                              out_root: str | None = None) -> DataFrame:
+    """Merge stored companies that duplicate each other; returns the survivor of each company.
+
+    ``out_root``, another table folder, receives the merged companies, the rounds
+    and links that now belong to the survivors, and the derived rows that remain.
+    """
+    startups = read_table(spark, root, "startups")
+    groups = merging.duplicate_groups(startups)
+    if out_root:
+        groups = staged(groups, "merged-groups")
+        merged = merging.merge_companies(
+            groups, startups,
+            {name: read_table(spark, root, name) for name in ("funding_rounds", "startup_investors")},
+            {name: existing_rows(spark, table_path(root, name), TABLES[name])
+             for name in ("text_analysis", "predictions")})
+        for name, table in merged.items():
+            replace_table(table, table_path(out_root, name))
+    return groups
+
+
+def load_funding_deals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load landed funding deals; returns the investors of each accepted deal.
+
+    ``out_root``, another table folder, gets all companies with refreshed totals;
+    new investors, rounds and links are appended there, as are rejected deals with
+    their reason and the start and end of the run in the scraping log.
+    """
+    landed = read_table(spark, root, "landed_deals")
+    loaded = deals.load_deals(landed, *(read_table(spark, root, name) for name in (
+        "startups", "investors", "funding_rounds", "startup_investors")))
+    if out_root:
+        log_path = table_path(out_root, "scraping_logs")
+        run = spark.range(1).select(F.lit("deal_loader").alias("source_name"))
+        log_collection(run.select("*", F.lit("in_progress").alias("status"),
+                                  F.lit(0).alias("records_scraped")), log_path)
+        for name in ("investors", "funding_rounds", "startup_investors"):
+            append_rows(loaded[name], table_path(out_root, name), TABLES[name])
+        append_rows(loaded["rejected"], table_path(out_root, "rejected_deals"))
+        replace_table(loaded["startups"], table_path(out_root, "startups"))
+        log_collection(run.select("*", F.lit("success").alias("status"),
+                                  F.lit(loaded["funding_rounds"].count()).cast("int")
+                                  .alias("records_scraped")), log_path)
+    return loaded["decisions"]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import patterns, segments, text
+from fundscope.operators import graph, outcomes, patterns, segments, text
+from fundscope.session import staged
 from fundscope.sources.sinks import replace_table
 from fundscope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _startups(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "startups")
@@ -132,3 +137,24 @@ def syndicates_by_type(spark: SparkSession, root: str) -> DataFrame:
     return patterns.syndicates_by_type(read_table(spark, root, "startup_investors"),
                                        read_table(spark, root, "investors"),
                                        read_table(spark, root, "funding_rounds"))
+
+
+def investor_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Influence of each investor in the network of those who back the same rounds."""
+    return graph.investor_influence(read_table(spark, root, "startup_investors"))
+
+
+def train_outcome_model(spark: SparkSession, root: str,
+                        quality_path: str | None = None) -> DataFrame:
+    """Failure probability of every company, learned from those whose end is known.
+
+    The share of test pairs in order is logged, and written to ``quality_path`` if given.
+    """
+    scored = staged(outcomes.train_outcome_model(
+        _startups(spark, root), read_table(spark, root, "funding_rounds"),
+        read_table(spark, root, "startup_investors")), "outcomes")
+    quality = outcomes.ordered_share(scored)
+    log.info("share of test pairs in order: %s", quality)
+    if quality_path:
+        replace_table(spark.createDataFrame([(quality,)], "ordered_share double"), quality_path)
+    return scored

@@ -55,6 +55,12 @@ ETL_RUNS = (
     "records_transformed INT, records_inserted INT, records_updated INT, duplicates_skipped INT, "
     "failed_records INT, execution_time STRING, status STRING, source STRING, error_message STRING")
 
+LANDED_DEALS = (
+    "deal_id BIGINT, landed_at TIMESTAMP, company_name STRING, industry STRING, country STRING, "
+    "round_type STRING, amount_raised_usd DECIMAL(18,2), pre_money_valuation_usd DECIMAL(18,2), "
+    "post_money_valuation_usd DECIMAL(18,2), funding_date DATE, source_url STRING, "
+    "investors ARRAY<STRUCT<name: STRING, investor_type: STRING, country: STRING>>")
+
 TEXT_ANALYSIS = (
     "analysis_id BIGINT, startup_id BIGINT, sentiment_score DECIMAL(5,4), sentiment_label STRING, "
     "extracted_keywords ARRAY<STRING>, extracted_topics ARRAY<STRING>, summary_text STRING, "
@@ -75,6 +81,7 @@ TABLES: dict[str, str] = {
     "company_pages": COMPANY_PAGES,
     "landed_records": LANDED_RECORDS,
     "hot_records": LANDED_RECORDS,
+    "landed_deals": LANDED_DEALS,
     "scraping_logs": SCRAPING_LOGS,
     "etl_runs": ETL_RUNS,
     "text_analysis": TEXT_ANALYSIS,
