@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DecimalType
 
+from fundscope.functions.text import is_blank, strip_ws
 from fundscope.operators.prepare import clean_records
 
 NAME_EQUALITY = "UNICODE_CI_AI_RTRIM"
@@ -156,19 +157,28 @@ def get_or_create(incoming: DataFrame, stored: DataFrame, id_col: str,
 
 
 def get_or_create_companies(landed: DataFrame, startups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(name -> startup_id map, new company rows to append) for landed records."""
-    cleaned = clean_records(landed)
+    """(name -> startup_id map, new company rows to append) for landed records.
+
+    A created company keeps the values of the first record with its name. Blank
+    fields get defaults: industry Unknown, status operating, totals 0, active.
+    """
+    cleaned = clean_records(landed.withColumns({"landed_industry": F.col("industry"),
+                                                "landed_active": F.col("is_active")}),
+                            keep=("landed_industry", "landed_active"))
     ids = get_or_create(cleaned, startups, "startup_id", "seq")
     firsts = cleaned.join(ids.filter("created").select(F.col("_first").alias("seq"), "startup_id"),
                           "seq").dropDuplicates(["seq"])
     now = F.current_timestamp()
     new_rows = firsts.select(
         "startup_id", "name", "legal_name", "domain",
-        F.when(F.col("industry") == "", "Unknown").otherwise(F.col("industry")).alias("industry"),
-        "sub_industry", "country", "state", "city", "founding_year",
-        F.lit("operating").alias("operating_status"), "short_description", "long_description",
-        "employee_count_range", F.lit(0).cast("decimal(18,2)").alias("total_funding_usd"),
-        F.lit(0).alias("funding_rounds_count"), F.lit(True).alias("is_active"),
+        F.when(is_blank(strip_ws(F.col("landed_industry"))), "Unknown")
+        .otherwise(F.col("industry")).alias("industry"),
+        "sub_industry", "country", "state", "city", "founding_year", "operating_status",
+        "short_description", "long_description", "employee_count_range",
+        F.coalesce(F.col("total_funding_usd").try_cast("decimal(18,2)"), F.lit(0))
+        .cast("decimal(18,2)").alias("total_funding_usd"),
+        F.coalesce("funding_rounds_count", F.lit(0)).alias("funding_rounds_count"),
+        F.coalesce("landed_active", F.lit(True)).alias("is_active"),
         now.alias("created_at"), now.alias("updated_at"))
     return ids.drop("_first"), new_rows
 

@@ -8,6 +8,7 @@ import pytest
 
 from fundscope.operators import links
 from fundscope.plans import loading
+from fundscope.schemas import LANDED_RECORDS
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck, rows_of, sql_rows
 
@@ -67,3 +68,34 @@ def test_get_or_create_companies(spark, small_root):
         assert (r.startup_id > max_id) == r.created
     created = sorted((r.startup_id for r in ids if r.created))
     assert len(created) == len(set(created))
+
+
+def test_created_companies_keep_their_values(spark):
+    # These records are made up for the test.
+    fields = {"seq": 0, "name": "", "industry": None, "operating_status": None,
+              "total_funding_usd": None, "funding_rounds_count": None, "is_active": None}
+    rows = [{"seq": 1, "name": "Acme", "industry": "Fintech", "operating_status": "closed",
+             "total_funding_usd": "5", "funding_rounds_count": "2", "is_active": False},
+            {"seq": 2, "name": "ACME ", "industry": "Other"}, {"seq": 3, "name": "Plain", "industry": " "},
+            {"seq": 4, "name": "Odd", "total_funding_usd": "nan"}, {"seq": 5, "name": "known"}]
+    names = [f.name for f in spark.createDataFrame([], LANDED_RECORDS).schema]
+    landed = spark.createDataFrame([tuple({**fields, **r}.get(n) for n in names) for r in rows],
+                                   LANDED_RECORDS)
+    stored = spark.createDataFrame([(9, "Known"), (4, "KNOWN")], "startup_id bigint, name string")
+    ids, new = links.get_or_create_companies(landed, stored)
+    assert {r.name: (r.created, r.startup_id if not r.created else None) for r in ids.collect()} == {
+        "Acme": (True, None), "Plain": (True, None), "Odd": (True, None), "known": (False, 4)}
+    assert {r.name: (r.industry, r.operating_status, r.total_funding_usd, r.funding_rounds_count,
+                     r.is_active) for r in new.collect()} == {
+        "Acme": ("Fintech", "closed", 5, 2, False), "Plain": ("Unknown", "operating", 0, 0, True),
+        "Odd": ("Unknown", "operating", 0, 0, True)}
+
+
+def test_investor_names_reuse_the_smallest_id(spark):
+    stored = spark.createDataFrame([(3, "North Fund"), (2, "north fund ")], "investor_id bigint, name string")
+    incoming = spark.createDataFrame([(1, "NORTH FUND"), (2, "South"), (5, "south")],
+                                     "arrival bigint, name string")
+    ids, new = links.get_or_create_investors(incoming, stored, order_col="arrival")
+    assert {(r.name, r.investor_id, r.created) for r in ids.collect()} == {
+        ("NORTH FUND", 2, False), ("South", 5, True)}
+    assert [r.name for r in new.collect()] == ["South"]
