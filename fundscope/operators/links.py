@@ -78,16 +78,23 @@ GROUP BY s.startup_id
 """
 
 
+def join_known(rows: DataFrame, other: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left join on a key that is often NULL; such rows match nothing and are spread by their id."""
+    salt = F.when(F.col(key).isNull(), F.pmod(F.xxhash64(row_id), F.lit(1000))).otherwise(0)
+    return (rows.withColumn("_salt", salt)
+            .join(other.withColumn("_salt", F.pmod(F.col(key), F.lit(1))), [key, "_salt"], "left")
+            .drop("_salt"))
+
+
 def valid_link_writes(writes: DataFrame, startups: DataFrame, investors: DataFrame,
                       rounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted writes, rejected writes with the missing parent column)."""
     sid = startups.select("startup_id").distinct()
     iid = investors.select("investor_id").distinct()
     rid = rounds.select("round_id").distinct()
-    flagged = (writes
-               .join(sid.withColumn("_s", F.lit(True)), "startup_id", "left")
-               .join(iid.withColumn("_i", F.lit(True)), "investor_id", "left")
-               .join(rid.withColumn("_r", F.lit(True)), "round_id", "left"))
+    flagged = join_known(writes.join(sid.withColumn("_s", F.lit(True)), "startup_id", "left")
+                         .join(iid.withColumn("_i", F.lit(True)), "investor_id", "left"),
+                         rid.withColumn("_r", F.lit(True)), "round_id", "write_id")
     missing = F.array_compact(F.array(
         F.when(F.col("_s").isNull(), F.lit("startup_id")),
         F.when(F.col("_i").isNull(), F.lit("investor_id")),
@@ -98,6 +105,16 @@ def valid_link_writes(writes: DataFrame, startups: DataFrame, investors: DataFra
     return ok.select(*writes.columns), bad
 
 
+def decisive_writes(writes: DataFrame) -> DataFrame:
+    """The first and the last write of each link, which give the same table as all writes."""
+    keyed = (writes.filter(F.col("round_id").isNotNull())
+             .groupBy("startup_id", "investor_id", "round_id")
+             .agg(*[pick(F.struct(*writes.columns), "write_id").alias(name)
+                    for name, pick in (("first", F.min_by), ("last", F.max_by))])
+             .select(F.inline(F.array_distinct(F.array("first", "last")))))
+    return keyed.unionByName(writes.filter(F.col("round_id").isNull()))
+
+
 def upsert_links(links: DataFrame, writes: DataFrame, startups: DataFrame,
                  investors: DataFrame, rounds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply link writes in write_id order: last write wins per (company, investor, round).

@@ -1,13 +1,14 @@
 """Incremental ingestion with Structured Streaming.
 
-Each job reads newly landed files with an explicit schema, stages every
-micro-batch under its batch id (an overwrite, so a replayed batch rewrites the
-same folder), and recomputes the merged table from the stored table plus all
-staged input, writing it as a new version named by the batch id.  The merges
-are order-exact (writes by write_id, records by (batch_id, seq)), so any split
-into micro-batches and any arrival order give the same final table, and a
-restart from the checkpoint neither loses nor repeats input.  Progress lives
-in the streaming checkpoint, which must sit on shared storage.
+Each job reads newly landed files with an explicit schema and keeps its progress
+in a streaming checkpoint, which must sit on shared storage. What a micro-batch
+adds is written to a folder named by the batch, so a batch that is replayed after
+a stop replaces its own result, and nothing is applied twice or lost.
+
+Link writes are reduced to the decisive ones, which are merged with the stored links
+once all batches have arrived; writes are ordered by write_id, so any split and any
+order of arrival give the same table. Company records are merged into the table that
+the batch before left, late records when they arrive.
 """
 
 from __future__ import annotations
@@ -15,20 +16,18 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundscope import schemas
-from fundscope.operators import links, matching
+from fundscope.operators import links, matching, quality
 from fundscope.plans.loading import feed_records_as_landed, landed_for_load
-from fundscope.sources.sinks import write_version
+from fundscope.sources.sinks import existing_rows, replace_table, write_version
 
 
 def _run(spark: SparkSession, source_path: str, schema: str, work: str,
-         merge: Callable[[DataFrame], DataFrame], max_files: int | None = None) -> str:
-    """Stream ``source_path`` into staged batches and merged versions under ``work``."""
-    staged = os.path.join(work, "staged")
-    merged = os.path.join(work, "merged")
+         per_batch: Callable[[DataFrame, int], None], max_files: int | None) -> None:
+    """Pass all files that have landed since the last run to ``per_batch``."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -36,56 +35,72 @@ def _run(spark: SparkSession, source_path: str, schema: str, work: str,
         # A single landed file: watch its folder, but only for files of its name.
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))
         source_path = os.path.dirname(source_path)
-    stream = reader.parquet(source_path)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(staged, f"batch={batch_id}"))
-        everything = spark.read.schema(schema).parquet(staged)
-        write_version(merge(everything), merged, batch_id)
-
-    query = (stream.writeStream.foreachBatch(per_batch)
-             .option("checkpointLocation", os.path.join(work, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return merged
-
-
-def latest_version(spark: SparkSession, merged: str) -> DataFrame:
-    """The newest merged version (works on any file system Spark can read)."""
-    all_versions = spark.read.parquet(merged)
-    newest = all_versions.select(F.max("version")).scalar()
-    return all_versions.filter(F.col("version") == newest).drop("version")
+    (reader.parquet(source_path).writeStream.foreachBatch(per_batch)
+     .option("checkpointLocation", os.path.join(work, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def upsert_links_stream(spark: SparkSession, writes_path: str, work: str, stored_links: DataFrame,
-                        startups: DataFrame, investors: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Link writes as a stream, merged last-write-wins into the stored links."""
-    def merge(all_writes: DataFrame) -> DataFrame:
-        merged, _ = links.upsert_links(stored_links, all_writes, startups, investors, rounds)
-        return merged
-
-    out = _run(spark, writes_path, schemas.LINK_WRITES, work, merge)
-    return latest_version(spark, out)
-
-
-def upsert_landed_stream(spark: SparkSession, records_path: str, work: str,
-                         startups: DataFrame) -> DataFrame:
+                        startups: DataFrame, investors: DataFrame, rounds: DataFrame,
+                        max_files: int | None = None) -> DataFrame:
+    """Link writes as a stream, merged last-write-wins into the stored links.
+
+    ``work`` gets a folder of decisive writes and one of rejected writes, with the
+    missing parents, for each micro-batch, and the merged table.
+    """
+    changes, rejected_path = os.path.join(work, "changes"), os.path.join(work, "rejected")
+
+    def per_batch(writes: DataFrame, batch: int) -> None:
+        accepted, rejected = links.valid_link_writes(writes, startups, investors, rounds)
+        write_version(links.decisive_writes(accepted), changes, batch)
+        write_version(rejected, rejected_path, batch)
+
+    _run(spark, writes_path, schemas.LINK_WRITES, work, per_batch, max_files)
+    arrived = existing_rows(spark, changes, schemas.LINK_WRITES).drop("version")
+    merged, _ = links.upsert_links(stored_links, arrived, startups, investors, rounds)
+    return replace_table(merged, os.path.join(work, "merged"))
+
+
+def _companies_before(spark: SparkSession, base: str, batch: int,
+                      startups: DataFrame) -> DataFrame:
+    """The company table that the last batch before ``batch`` left, at first ``startups``."""
+    for version in range(batch - 1, -1, -1):  # batches without rows may leave no table
+        try:
+            return spark.read.schema(startups.schema).parquet(os.path.join(base, f"version={version}"))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return startups
+
+
+def _merge_companies(spark: SparkSession, path: str, schema: str, work: str, startups: DataFrame,
+                     to_landed: Callable[[DataFrame], DataFrame],
+                     max_files: int | None) -> DataFrame:
+    """Merge each batch of records into the company table, and write rejected ones beside it."""
+    base, newest = os.path.join(work, "companies"), os.path.join(work, "newest")
+
+    def per_batch(rows: DataFrame, batch: int) -> None:
+        before = _companies_before(spark, base, batch, startups)
+        records = landed_for_load(to_landed(rows))
+        write_version(quality.quarantined_records(records), os.path.join(work, "rejected"), batch)
+        merged = matching.upsert_companies(matching.dedupe_batch(records, before), before)
+        write_version(merged.select(*startups.columns), base, batch)
+        replace_table(spark.createDataFrame([(batch,)], "batch bigint"), newest)
+
+    _run(spark, path, schema, work, per_batch, max_files)
+    last = existing_rows(spark, newest, "batch bigint").first()
+    return _companies_before(spark, base, last.batch + 1 if last else 0, startups)
+
+
+def upsert_landed_stream(spark: SparkSession, records_path: str, work: str, startups: DataFrame,
+                         max_files: int | None = None) -> DataFrame:
     """Landed company records as a stream (late rows included), merged per micro-batch."""
-    def merge(all_records: DataFrame) -> DataFrame:
-        decided = matching.dedupe_batch(landed_for_load(all_records), startups)
-        return matching.upsert_companies(decided, startups)
+    return _merge_companies(spark, records_path, schemas.LANDED_RECORDS, work, startups,
+                            lambda rows: rows, max_files)
 
-    out = _run(spark, records_path, schemas.LANDED_RECORDS, work, merge)
-    return latest_version(spark, out)
 
-
-def ingest_feed_stream(spark: SparkSession, payloads_path: str, work: str,
-                       startups: DataFrame) -> DataFrame:
+def ingest_feed_stream(spark: SparkSession, payloads_path: str, work: str, startups: DataFrame,
+                       max_files: int | None = None) -> DataFrame:
     """Feed and story payloads as a stream, parsed and merged per micro-batch."""
-    def merge(all_payloads: DataFrame) -> DataFrame:
-        landed = feed_records_as_landed(all_payloads)
-        decided = matching.dedupe_batch(landed_for_load(landed), startups)
-        return matching.upsert_companies(decided, startups)
-
-    out = _run(spark, payloads_path, schemas.FEED_PAYLOADS, work, merge)
-    return latest_version(spark, out)
+    return _merge_companies(spark, payloads_path, schemas.FEED_PAYLOADS, work, startups,
+                            feed_records_as_landed, max_files)
