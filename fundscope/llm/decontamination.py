@@ -20,6 +20,9 @@ from fundscope.llm.common import MAX_BROADCAST_ROWS, anti_join, bounded, read_do
 from fundscope.session import staged
 
 WINDOW_WORDS = 10
+
+#: Words of a text whose shingles are looked up together.
+SEGMENT_WORDS = 250
 SHINGLE_WORDS = 5
 
 #: Everything in ASCII but digits and letters separates words.
@@ -101,11 +104,20 @@ def _places(texts: DataFrame, windows: DataFrame, size: int, window_words: int)
     vocabulary = staged(_window_shingles(windows, size).select("shingle").distinct(), "shingles")
     blocks = max(1, math.ceil(vocabulary.count() / MAX_BROADCAST_ROWS))
     before = window_words - size
-    shingled = (texts.withColumn("folded", F.transform("words", F.lower))
-                .select("row", "id", "text_hash", "words", F.size("words").alias("n_words"),
-                        F.posexplode(F.expr(f"transform(sequence(0, greatest(size(words) - {size}"
-                                            f", 0)), i -> {shingle_hash('i', size)})"))
-                        .alias("place", "shingle")))
+    # Every shingle row carries words for its context, so long texts are cut first. A
+    # segment has the words around its places, from ``first`` on.
+    last = f"greatest(size(words) - {size}, 0)"
+    segments = texts.select("row", "id", "text_hash", F.size("words").alias("n_words"), F.expr(
+        f"inline(transform(sequence(0, {last}, {SEGMENT_WORDS}), s -> struct(s AS start, "
+        f"least({SEGMENT_WORDS - 1}, {last} - s) AS upto, greatest(s - {before}, 0) AS first, "
+        f"slice(words, greatest(s - {before}, 0) + 1, {SEGMENT_WORDS + before + window_words}) "
+        "AS words)))"))
+    shingled = (segments.withColumns({"folded": F.transform("words", F.lower),
+                                       "skip": F.col("start") - F.col("first")})
+                .select("row", "id", "text_hash", "words", "n_words", "start", "first", F.posexplode(
+                    F.expr("transform(sequence(0, upto), i -> "
+                           f"{shingle_hash('i + skip', size)})")).alias("step", "shingle"))
+                .withColumn("place", F.col("start") + F.col("step")))
     out = None
     for block in range(blocks):
         part = vocabulary.where(F.pmod("shingle", F.lit(blocks)) == block)
@@ -115,7 +127,7 @@ def _places(texts: DataFrame, windows: DataFrame, size: int, window_words: int)
                         F.coalesce("known", F.lit(False)).alias("known"),
                         ((F.col("place") == 0) & F.lit(block == 0)).alias("counted"),
                         F.when(F.col("known"), F.slice(
-                            "words", F.greatest(F.col("place") - before, F.lit(0)) + 1,
+                            "words", F.greatest(F.col("place") - before, F.lit(0)) - F.col("first") + 1,
                             before + window_words)).alias("context")))
         out = rows if out is None else out.unionByName(rows)
     return staged(out, "places")
