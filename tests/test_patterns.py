@@ -80,3 +80,20 @@ def test_syndicate_rules_law(spark, small_root):
     for r in rows:
         assert r.confidence >= 0.2 and r.support >= 0.03 - 1e-4
         assert not set(r.antecedents) & set(r.consequents)
+
+
+def test_syndicates_by_type_worked_case(spark):
+    # Made-up links: six seed rounds of a fund and an angel, one debt round of a fund alone.
+    links = spark.createDataFrame(
+        [(r, i) for r in range(1, 7) for i in (1, 2, 3)] + [(7, 1), (None, 2), (7, 99)],
+        "round_id bigint, investor_id bigint")
+    investors = spark.createDataFrame([(1, "vc"), (2, "angel"), (3, "vc")],
+                                      "investor_id bigint, investor_type string")
+    rounds = spark.createDataFrame([(r, "seed") for r in range(1, 7)] + [(7, "debt"), (8, "seed")],
+                                   "round_id bigint, round_type string")
+    rules = {(r.antecedent_str, r.consequent_str): (r.support, r.confidence, r.lift)
+             for r in patterns.syndicates_by_type(links, investors, rounds).collect()}
+    assert rules[("Type:vc", "Type:angel")] == (0.8571, 0.8571, 1.0)
+    assert rules[("Stage:seed", "Type:angel, Type:vc")] == (0.8571, 1.0, 1.1667)
+    assert rules[("Stage:debt", "Type:vc")] == (0.1429, 1.0, 1.0)
+    assert ("Type:vc", "Stage:debt") not in rules

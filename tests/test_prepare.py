@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
 from fundscope.functions.text import clean_text, normalize_domain, normalize_name
 from fundscope.operators import insights, prepare, quality
 from fundscope.operators.quality import CASCADE_DELETE_COMPANIES_SQL, FIND_ORPHANS_SQL
+from fundscope.operators.stats import exact_median
 from fundscope.plans import preparing
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck, rows_of, sql_rows
@@ -142,3 +145,12 @@ def test_clip_outliers_rank_bounds(spark, mid_root):
         assert lo <= r.clipped_funding_usd <= hi
         if lo <= r.total_funding_usd <= hi:
             assert r.clipped_funding_usd == r.total_funding_usd
+
+
+def test_medians_of_repeated_values(spark):
+    # Made-up amounts: one value makes up most rows, one group has none.
+    groups = {"a": [5] * 400 + [1, 9, 9], "b": [1, 2], "c": [None], None: [3, 1, 8, 4],
+              "d": [1] * 50 + [7] * 50, "e": list(range(101))}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v int")
+    got = {r.g: (r.amount_count, r["median"]) for r in exact_median(df, "g", "v", 7).collect()}
+    assert got == {g: (len(vs), median(vs)) for g, vs in groups.items() if vs != [None]}

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundscope.operators import segments
+from fundscope.schemas import STARTUPS
 from tests.support import duck
 
 
@@ -18,8 +20,6 @@ def startups(spark, small_root):
 
 
 def test_standardize_population_deviation(spark):
-    from fundscope.schemas import STARTUPS
-    from decimal import Decimal
     rows = [(i, "n", None, None, "x", None, None, None, None, 2000, "operating", None, None,
              None, Decimal(10), i, True, None, None) for i in (1, 2, 3)]
     z = segments.standardize_features(spark.createDataFrame(rows, STARTUPS), as_of_year=2020)
@@ -42,9 +42,6 @@ def test_failure_risk_formula_and_ranges(spark, startups, small_root):
 
 
 def test_failure_risk_worked_case(spark):
-    from decimal import Decimal
-
-    from fundscope.schemas import STARTUPS
     rows = [(i, "n", None, None, "x", None, None, None, None, 2000, st, None, None, None,
              Decimal(v), 1, True, None, None)
             for i, (st, v) in enumerate([("operating", 0), ("ipo", 500), ("operating", 999)])]
@@ -89,3 +86,43 @@ def test_risk_ranking_is_a_total_order(spark, startups):
     probs = [r.failure_probability for r in rows]
     assert probs == sorted(probs, reverse=True)
     assert len(set(keys)) == len(keys) and not math.isnan(probs[0])
+
+
+def _company(i, status, funding, rounds, founded=2000):
+    return (i, f"n{i}", None, None, "x", None, "US", None, "c", founded, status, None, None, None,
+            funding, rounds, True, None, None)
+
+
+def test_segment_reports_worked_case(spark):
+    companies = spark.createDataFrame(
+        [_company(1, "operating", Decimal(10), 1, 2010), _company(2, "ipo", Decimal(30), 3, 2000),
+         _company(3, "closed", Decimal(5), 2), _company(4, "operating", Decimal(5), 0)], STARTUPS)
+    predictions = spark.createDataFrame(
+        [(1, 0, "A", Decimal("0.2")), (2, 0, "A", Decimal("0.4")), (3, 1, "B", Decimal("0.9")),
+         (9, 1, "B", Decimal("0.1"))],
+        "startup_id bigint, cluster_id int, cluster_label string, failure_probability decimal(5,4)")
+    profiles = [tuple(r) for r in segments.cluster_profiles(companies, predictions).collect()]
+    assert profiles == [(0, "A", 2, pytest.approx(0.3), 20.0, 2.0), (1, "B", 1, 0.9, 5.0, 2.0)]
+    summary = [tuple(r) for r in segments.cluster_summary(companies, predictions, 2020).collect()]
+    assert summary == [("A", 2, 20.0, 2.0, 15.0), ("B", 1, 5.0, 2.0, 20.0)]
+    analysis = spark.createDataFrame([(1, "positive", Decimal("0.5"))],
+                                     "startup_id bigint, sentiment_label string, "
+                                     "sentiment_score decimal(5,4)")
+    rows = segments.company_explorer(companies, analysis, predictions).collect()
+    assert [(r.startup_id, r.sentiment_label, r.sentiment_score, r.cluster_label,
+             r.failure_probability) for r in rows] == [
+        (2, "neutral", 0.0, "A", 0.4), (1, "positive", 0.5, "A", 0.2),
+        (3, "neutral", 0.0, "B", 0.9), (4, "neutral", 0.0, "Unclustered", 0.0)]
+
+
+def test_predictions_worked_case(spark):
+    status = ["operating", "ipo", "closed", "acquired", "operating", "operating"]
+    companies = spark.createDataFrame(
+        [_company(i, s, Decimal(10 ** i), i, 2000 + i) for i, s in enumerate(status)], STARTUPS)
+    rows = segments.build_predictions(companies, as_of_year=2020).orderBy("startup_id").collect()
+    assert [r.predicted_status for r in rows] == [
+        "operating", "operating", "closed", "acquired", "operating", "operating"]
+    assert {(r.model_name, r.model_version) for r in rows} == {("KMeans_RiskProfiler", "v1.0")}
+    assert len({r.prediction_id for r in rows}) == len(rows)
+    assert float(rows[0].failure_probability) == 0.7 and float(rows[5].failure_probability) == 0.1
+    assert all(r.cluster_label == segments.CLUSTER_LABELS[r.cluster_id] for r in rows)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fundscope.functions import extract as X
 from fundscope.functions.html import parse_page
+from fundscope.plans.collecting import source_audit
+from fundscope.schemas import COMPANY_PAGES, FEED_PAYLOADS
 from fundscope.sources import feeds, pages
 
 
@@ -120,3 +122,17 @@ def test_invalid_story_payloads_have_no_hits(spark):
     table = spark.createDataFrame([(i, "story_search_funding", p) for i, p in enumerate(payloads)],
                                   "payload_id bigint, source string, payload string")
     assert sorted(r.payload_id for r in feeds.story_hits(table).collect()) == [0, 1]
+
+
+def test_source_audit_worked_case(spark, tmp_path):
+    # Made-up payloads: one good feed, one source whose only payload is cut off.
+    feed = "<rss><channel><item><title>A raises $1M</title><link>l</link></item></channel></rss>"
+    (spark.createDataFrame([(1, "news_feed", None, None, feed), (2, "news_feed", None, None, ""),
+                            (3, "story_search_startup", None, None, '{"hits":[{"ti')], FEED_PAYLOADS)
+     .write.parquet(f"{tmp_path}/feed_payloads.parquet"))
+    (spark.createDataFrame([(8, "https://b.example", None, 200, "<h1>B</h1>"),
+                            (7, "https://a.example", None, 200, "<h1>A</h1>")], COMPANY_PAGES)
+     .write.parquet(f"{tmp_path}/company_pages.parquet"))
+    got = {tuple(r) for r in source_audit(spark, str(tmp_path)).collect()}
+    assert got == {("news_feed", None, "success", 1), ("story_search_startup", None, "failed", 0),
+                   ("web_scraper_requests", "https://a.example", "success", 2)}

@@ -109,3 +109,20 @@ def test_word_frequency_ties_follow_first_appearance(spark):
     df = _companies(spark, ["zeta with data for zeta beta"])
     got = [(r.word, r.frequency) for r in text.word_frequencies(df).collect()]
     assert got == [("zeta", 2), ("data", 1), ("beta", 1)]
+
+
+def test_text_analysis_worked_case(spark):
+    df = spark.createDataFrame(
+        [(1, "AI", None, "growth growth risk", "x" * 300), (2, "Fintech", "Payments", None, ""),
+         (3, "AI", "Labs", "delay " * 60, None)],
+        "startup_id bigint, industry string, sub_industry string, long_description string, "
+        "short_description string")
+    rows = text.build_text_analysis(df).orderBy("startup_id").collect()
+    assert [(float(r.sentiment_score), r.sentiment_label) for r in rows] == [
+        (0.3333, "positive"), (0.0, "neutral"), (-1.0, "negative")]
+    assert [r.extracted_topics for r in rows] == [["AI", "General"], ["Fintech", "Payments"],
+                                                  ["AI", "Labs"]]
+    assert [r.summary_text for r in rows] == ["x" * 255, "", ("delay " * 60)[:255]]
+    keywords = {r.startup_id: r.keywords for r in text.top_keywords(df).collect()}
+    assert [r.extracted_keywords for r in rows] == [keywords[i] for i in (1, 2, 3)]
+    assert "delay" in keywords[3] and len({r.analysis_id for r in rows}) == 3
