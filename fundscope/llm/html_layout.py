@@ -50,13 +50,26 @@ IMPLIED = {
 }
 #: A paragraph ends where another block starts, but not outside these.
 PARAGRAPH_SCOPE = {"td", "th", "li", "table", "caption", "button"}
-INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+#: Form fields that show no text, and what a button says if the page gives it no label.
+TEXTLESS_FIELDS = set("hidden checkbox radio password file range color".split())
+BUTTON_LABELS = {"submit": "Submit", "reset": "Reset"}
+#: The start of a tag; browsers drop one that the page never ends.
+TAG_START = re.compile("<[a-zA-Z/!?]")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 #: Lines are moved in by at most this many columns, or the blanks of a page of nested lists
 #: would grow with the square of its length. Marks and texts are kept at any depth.
 MAX_INDENT = 1_000
 
+#: A table column is at most this wide and a gap in a row at most this long, or one long cell
+#: would fill every other row with blanks. Longer cells are kept and push the next ones on.
+MAX_COLUMN = 50
+MAX_GAP = 100
+#: Cells that reach over several rows hold their place in this many columns.
+HELD_COLUMNS = 100
+
 
 @dataclass
 class Element:
@@ -67,11 +80,13 @@ class Element:
     children: list = field(default_factory=list)
     #: "math", "svg" or, for the texts of a drawing, "text"; empty for all other elements.
     inside: str = ""
+    #: Takes its place but shows no text. Elements inside can be visible again.
+    invisible: bool = False
 
     def hidden(self) -> bool:
         a = self.attributes
         return (self.tag in HIDDEN or "hidden" in a or bool(
-            a.get("style") and INVISIBLE_STYLE.search(a["style"]))
+            a.get("style") and NOT_DISPLAYED.search(a["style"]))
             or bool(self.inside) and (self.tag in HIDDEN_PARTS or a.get("display") == "none"
                                       or a.get("visibility") == "hidden"))
 
@@ -106,6 +121,8 @@ class TreeBuilder(HTMLParser):
             self._close({"p"}, PARAGRAPH_SCOPE)
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
+        if tag in ("td", "th") and self.open[-1].tag in ("table", "thead", "tbody", "tfoot"):
+            self.handle_starttag("tr", [])
         inside = self.open[-1].inside
         if tag in ("svg", "math"):
             inside = tag
@@ -114,6 +131,9 @@ class TreeBuilder(HTMLParser):
         elif inside == "svg" and tag == "text":
             inside = "text"
         element = Element(tag, dict(attrs), inside=inside)
+        stated = VISIBILITY.findall(element.attributes.get("style") or "")
+        element.invisible = (stated[-1].lower() != "visible" if stated
+                             else self.open[-1].invisible)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.places[tag].append(len(self.open))
@@ -130,7 +150,8 @@ class TreeBuilder(HTMLParser):
         self._close({tag}, scope)
 
     def handle_data(self, data):
-        if self.open[-1].inside != "svg":  # drawings show the texts of their text elements only
+        # Drawings show the texts of their text elements only.
+        if self.open[-1].inside != "svg" and not self.open[-1].invisible:
             self.open[-1].children.append(data)
 
 
@@ -209,10 +230,22 @@ def shown_options(select: Element) -> list[Element]:
             or [o for o in options if "disabled" not in o.attributes][:1])
 
 
+def field_text(field: Element) -> str:
+    """What a form field shows before anyone fills it in."""
+    a = field.attributes
+    kind = (a.get("type") or "text").strip().lower()
+    if kind in TEXTLESS_FIELDS:
+        return ""
+    if kind == "image":
+        return a.get("alt") or ""
+    return a.get("value") or a.get("placeholder") or BUTTON_LABELS.get(kind, "")
+
+
 def apart(element: Element, parent: Element) -> bool:
-    """Whether a part of a formula or drawing stands at a place of its own."""
+    """Whether an element is a button or text field, or a part of a formula or drawing that
+    stands at a place of its own."""
     a = element.attributes
-    return bool(element.inside) and (
+    return element.tag in ("button", "textarea") or bool(element.inside) and (
         element.tag in ("text", "mtd") or parent.tag == "mfrac"
         or element.tag == "tspan" and "x" in a and ("y" in a or "dy" in a))
 
@@ -237,11 +270,13 @@ def render(element: Element, layout: Layout, preformatted: bool = False) -> Step
         if tag == "br":
             layout.end_line()
         elif tag == "img":
-            layout.text(child.attributes.get("alt") or "")
+            layout.text("" if child.invisible else child.attributes.get("alt") or "")
+        elif tag == "input":
+            layout.text("" if child.invisible else f" {field_text(child)} ")
         elif tag == "select":
             for option in shown_options(child):
                 layout.text(" ")
-                if label := option.attributes.get("label"):
+                if (label := option.attributes.get("label")) and not option.invisible:
                     layout.text(label)
                 else:
                     yield render(option, layout)
@@ -295,41 +330,84 @@ def width(text: str) -> int:
     return len(text) if text.isascii() else sum(1 + (east_asian_width(c) in "WF") for c in text)
 
 
+def span(cell: Element, direction: str) -> int:
+    """How many columns or rows a cell reaches over."""
+    stated = (cell.attributes.get(direction) or "").strip()
+    return min(max(int(stated), 1), 1_000) if stated.isascii() and stated.isdigit() else 1
+
+
+def row_cells(row: Element, held: dict[int, int]) -> Step:
+    """The texts of a row by column. ``held`` has the rows that cells above still reach into."""
+    cells, place, new = {}, 0, {}
+    for child in row.children:
+        if isinstance(child, str):
+            text, columns, rows = child.strip(), 1, 1
+            if not text:
+                continue
+        elif child.hidden():
+            continue
+        else:
+            text = " ".join(filter(None, (yield lines_of(child))))
+            columns, rows = span(child, "colspan"), span(child, "rowspan")
+        while place in held:
+            place += 1
+        cells[place] = text
+        for column in range(place, min(place + columns, HELD_COLUMNS) if rows > 1 else place):
+            new[column] = rows
+        place += columns
+    for column, rows in [*held.items(), *new.items()]:
+        held[column] = rows - 1
+        if rows == 1:
+            del held[column]
+    return cells
+
+
 def table_lines(table: Element) -> Step:
     """Rows with their cells in aligned columns; other texts of the table come first."""
     rows, before = [], []
 
-    def visit(element):
+    def visit(element, held):
         for child in element.children:
             if isinstance(child, str):
                 before.extend([SPACE.sub(" ", child).strip()] if child.strip() else [])
             elif child.hidden():
                 continue
             elif child.tag in ("thead", "tbody", "tfoot"):
-                yield visit(child)
+                yield visit(child, {})
             elif child.tag == "tr":
-                cells = []
-                for c in child.children:
-                    if isinstance(c, Element) and not c.hidden():
-                        cells.append(" ".join(filter(None, (yield lines_of(c)))))
-                rows.append(cells + [c.strip() for c in child.children if isinstance(c, str)
-                                     and c.strip()])
+                rows.append((yield row_cells(child, held)))
             else:
                 before.extend((yield lines_of(Element("div", {}, [child]))))
 
-    yield visit(table)
-    columns = [0] * max(map(len, rows), default=0)
+    yield visit(table, {})
+    widths: dict[int, int] = defaultdict(int)
     for row in rows:
-        for i, cell in enumerate(row):
-            columns[i] = max(columns[i], width(cell))
-    return before + ["  ".join(cell + " " * (columns[i] - width(cell) if i < len(row) - 1 else 0)
-                               for i, cell in enumerate(row)).rstrip() for row in rows if any(row)]
+        for column, cell in row.items():
+            widths[column] = max(widths[column], min(width(cell), MAX_COLUMN))
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += widths[column] + 2
+    return before + [aligned(row, starts) for row in rows if any(row.values())]
+
+
+def aligned(row: dict[int, str], starts: dict[int, int]) -> str:
+    """The cells of a row, each at the start of its column or behind a cell that is longer."""
+    parts, end = [], 0
+    for column, cell in row.items():
+        if cell:
+            gap = min(max(starts[column] - end, 2 if parts else 0), MAX_GAP)
+            parts += [" " * gap, cell]
+            end += gap + width(cell)
+    return "".join(parts)
 
 
 def visible_text(html: str | None) -> str:
     """All visible text of a page in reading order; null and empty pages give ''."""
+    html = html or ""
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)
     builder = TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(html[:unfinished.start()] if unfinished else html)
     builder.close()
     return "\n".join(finished(lines_of(builder.root)))
 

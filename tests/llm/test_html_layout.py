@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from fundscope.llm.html_layout import extract_text, visible_text
@@ -30,6 +32,16 @@ from fundscope.llm.html_layout import extract_text, visible_text
     ("<svg><foreignObject><div>in</div></foreignObject></svg><desc>out</desc>", "in\nout"),
     ("Size<select><option>S<option selected>M<option>L</select>only", "Size M only"),
     ("<select><option disabled>Pick<optgroup label=g><option>A<option>B</select>", "A"),
+    ("<table><td>a<td>bb<tr><td>ccc<td>d</table>", "a    bb\nccc  d"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>",
+     "a  b  c\n   d  e\nf  g"),
+    ("<table><tr><td colspan=2>a<td>b<tr><td>c<td>d<td>e</table>", "a     b\nc  d  e"),
+    ("<table><tr><td rowspan=x>a<td colspan='-1'>b<tr><td><td>c</table>", "a  b\n   c"),
+    ("a<div style='visibility:hidden'>no<img alt=no><b style='visibility: visible'>yes</b>no</div>b",
+     "a\nyes\nb"),
+    ("<input value=at><input placeholder=B><input type=hidden value=no><input type=submit>"
+     "<button>Go</button><textarea>t</textarea>", "at B Submit Go t"),
+    ("a < b<a href='x", "a < b"), ("x<!-- y", "x"), ("1 <2", "1 <2"),
     ("<select multiple><option>A<option hidden>B<option label=C>x</select>", "A C"),
 ])
 def test_layout(html, text):
@@ -41,6 +53,17 @@ def test_deep_and_long_pages():
     assert visible_text("<p>w</p>" * 50_000).count("w") == 50_000
 
 
+def test_output_and_time_follow_the_page():
+    long_cell = "<table><tr><td>" + "w" * 20_000 + "<td>x" + "<tr><td>a<td>b" * 2_000 + "</table>"
+    text = visible_text(long_cell)
+    assert len(text) < 10 * len(long_cell) and text.count("b") == 2_000 and "w" * 20_000 in text
+    held = "<table><tr>" + "<td rowspan=999>" * 3_000 + "<tr><td>x" * 3_000 + "</table>"
+    assert len(visible_text(held)) < 20 * len(held)
+    start = time.process_time()
+    assert visible_text("t" + "<a " * 100_000) == "t"
+    assert time.process_time() - start < 1
+
+
 @pytest.mark.parametrize("outer", ["<span>", "<div>"])
 def test_deep_elements_stay_what_they_are(outer):
     page = ("a<script>var t</script><b hidden>no</b><i style='display:none'>no <u>no</u></i>"
