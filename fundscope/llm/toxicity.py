@@ -42,6 +42,9 @@ THRESHOLD = 0.3
 
 #: A toxic word is in this many times as many toxic texts as clean ones.
 PRECISION = 5
+#: So many words may pass for toxic by chance, as measured by shuffling the labels so often.
+FALSE_WORDS = 0.5
+SHUFFLES = 20
 
 #: Margins are kept between this and its opposite.
 LOWEST = -2.0
@@ -135,14 +138,39 @@ def constant_model(toxic: bool) -> ToxicityModel:
     return ToxicityModel(np.zeros(SYMBOLS ** 3), 0.0, np.zeros(3), 5.0 if toxic else -5.0)
 
 
-def surprise(inside: int, outside: int, share: float) -> float:
-    """Log-likelihood ratio of a word's being more frequent in toxic texts than chance has it."""
-    n = inside + outside
-    seen = inside / n
-    if seen <= share:
-        return 0.0
-    return inside * np.log(seen / share) + (
-        outside * np.log((1 - seen) / (1 - share)) if outside else 0.0)
+def surprise(inside: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratio of words' being more frequent in toxic texts than chance has it.
+
+    ``inside`` of the ``n`` texts with a word are toxic. A word that clean texts hold
+    about as often has none.
+    """
+    outside = n - inside
+    ratio = inside * np.log(np.maximum(inside, 1) / n / share) + outside * np.log(
+        np.maximum(outside, 1) / n / (1 - share))
+    return np.where(inside > np.maximum(PRECISION * outside, share * n), ratio, 0.0)
+
+
+def telling_words(texts: list[list[str]], toxic: np.ndarray) -> dict[str, float]:
+    """Words that toxic texts hold more often than chance would put there, with their surprise.
+
+    What chance can do is measured on the same texts with their labels shuffled.
+    """
+    places: dict[str, int] = {}
+    word = np.array([places.setdefault(w, len(places)) for words in texts for w in words], int)
+    text = np.repeat(np.arange(len(texts)), [len(words) for words in texts])
+    n = np.bincount(word, minlength=len(places))
+
+    def surprises(labels: np.ndarray) -> np.ndarray:
+        inside = np.bincount(word, labels[text], minlength=len(places))
+        return surprise(inside, n, toxic.mean())
+
+    rng = np.random.default_rng(2)
+    shuffled = (surprises(rng.permutation(toxic)) for _ in range(SHUFFLES))
+    by_chance = np.sort(np.concatenate([s[s > 0] for s in shuffled]))
+    found = surprises(toxic)
+    false = (len(by_chance) - np.searchsorted(by_chance, found)) / SHUFFLES
+    telling = (found > 0) & (false <= FALSE_WORDS)
+    return {w: found[i] for w, i in places.items() if telling[i]}
 
 
 def fit_machine(features: np.ndarray, toxic: np.ndarray, penalty: float = 1e-4) -> np.ndarray:
@@ -195,14 +223,11 @@ def fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
     texts, toxic = [texts[i] for i in kept], toxic[kept]
     if not toxic.any() or toxic.all():
         return constant_model(toxic.any())
-    inside = Counter(w for words, t in zip(texts, toxic) if t for w in words)
     outside = Counter(w for words, t in zip(texts, toxic) if not t for w in words)
     every = np.array(sorted(outside), object)
     seen = np.array([outside[w] for w in every])
     hard = np.random.default_rng(3).permutation(len(every))[:CLEAN_WORDS]
-    chance = np.log(len(inside) + 1) + 3
-    telling = {w: n for w, n in inside.items() if n > PRECISION * outside[w]
-               and surprise(n, outside[w], toxic.mean()) > chance}
+    telling = telling_words(texts, toxic)
     if not telling:
         return constant_model(False)
     examples = sorted(telling, key=lambda w: (-telling[w], w))

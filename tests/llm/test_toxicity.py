@@ -57,6 +57,18 @@ def test_changed_insults_are_found():
     assert (model.margins(plain[:200]) > 0).mean() < 0.02
 
 
+def test_few_labelled_texts_suffice():
+    rng = np.random.default_rng(5)
+    plain = ["".join(rng.choice(list("aeioulmnrst"), rng.integers(2, 9))) for _ in range(2000)]
+    texts = [sorted({*rng.choice(plain, 30), *(INSULTS[:1] if i < 6 else [])}) for i in range(60)]
+    toxic = np.arange(60) < 6
+    assert set(tx.telling_words(texts, toxic)) == {INSULTS[0]}
+    model = tx.fit(texts, toxic)
+    scores = [model.score(tx.evidence(model.margins([*rng.choice(plain, 30), *extra])))
+              for extra in ([INSULTS[0]], [])]
+    assert scores[0] > scores[1]
+
+
 def test_held_out_documents(spark, small_root, mid_root):
     model = tx.corpus_model(spark, mid_root)
     labels = tx.read_documents(spark, mid_root, "labels")
