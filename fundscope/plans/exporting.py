@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import links, quality, reports, segments, text
+from fundscope.operators import links, profiling, quality, reports, segments, text
 from fundscope.operators.stats import number_rows
 from fundscope.plans import mining, preparing, reporting
 from fundscope.plans.collecting import payload_items
@@ -58,3 +58,11 @@ def quarantine_inputs(spark: SparkSession, root: str, out: str | None = None) ->
              .unionByName(quality.quarantined_records(preparing.validate_records(spark, root)))
              .unionByName(quality.quarantined_links(rejected)))
     return replace_table(found, out) if out else found
+
+
+def profile_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The profile of every column of the stored tables, written to ``out`` if given."""
+    profiles = reduce(DataFrame.unionByName, [
+        profiling.profile_table(read_table(spark, root, name), name)
+        for name in ("startups", "investors", "funding_rounds", "startup_investors")])
+    return replace_table(profiles, out) if out else profiles

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import reports, trends
+from fundscope.operators import cube, reports, trends
 from fundscope.sources.tables import read_table
 
 
@@ -79,5 +79,11 @@ def valuation_step_ups(spark: SparkSession, root: str) -> DataFrame:
     return trends.valuation_step_ups(read_table(spark, root, "funding_rounds"))
 
 
+def funding_cube(spark: SparkSession, root: str) -> DataFrame:
+    return cube.funding_cube(read_table(spark, root, "startups"),
+                             read_table(spark, root, "funding_rounds"),
+                             read_table(spark, root, "startup_investors"))
+
+
 def source_reliability(spark: SparkSession, root: str) -> DataFrame:
     return trends.source_reliability(read_table(spark, root, "scraping_logs"))
