@@ -10,6 +10,8 @@ one minus funding relative to the largest funding.
 
 from __future__ import annotations
 
+from random import Random
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -104,14 +106,23 @@ def segment_companies(startups: DataFrame, k: int = 4, n_init: int = 10, seed: i
                       max_iter: int = 100, as_of_year: int | None = None) -> DataFrame:
     """k-means segments on the standardized features: best of ``n_init`` starts.
 
-    A fit that has not converged after ``max_iter`` steps goes on until it has.
+    A fit that has not converged after ``max_iter`` steps goes on until it has. With at
+    most ``k`` different companies, each of them is a segment.
     """
     z = standardize_features(startups, as_of_year)
     vectors = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(z) \
         .select("startup_id", "features", vector_to_array("features").alias("x")).persist()
-    best = None
     try:
-        for i in range(n_init):
+        # MLlib can't start from few different points; here these are starts themselves.
+        few = [list(r.x) for r in vectors.select("x").distinct().limit(10 * k + 1).collect()]
+        if len(few) <= k:
+            best = 0.0, few or [[0.0] * len(Z_COLUMNS)]
+        elif len(few) <= 10 * k:
+            best = min(_settled(vectors, Random(seed + i).sample(sorted(few), k))
+                       for i in range(n_init))
+        else:
+            best = None
+        for i in range(n_init if best is None else 0):
             model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0,
                            featuresCol="features", predictionCol="fitted").fit(vectors)
             cost = model.summary.trainingCost

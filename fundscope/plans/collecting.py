@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.operators import news
 from fundscope.schemas import SCRAPING_LOGS
 from fundscope.sources import feeds, pages
 from fundscope.sources.sinks import append_rows, replace_table
@@ -78,6 +79,10 @@ def page_profiles(spark: SparkSession, root: str) -> DataFrame:
     return pages.page_profiles(_pages(spark, root))
 
 
+def company_news(spark: SparkSession, root: str) -> DataFrame:
+    return news.company_news(_payloads(spark, root), read_table(spark, root, "startups"))
+
+
 def log_collection(rows: DataFrame, log_path: str) -> None:
     """Append audit rows of collection attempts to the scraping log, with the time."""
     append_rows(rows.withColumn("scraped_at", F.current_timestamp()), log_path, SCRAPING_LOGS,

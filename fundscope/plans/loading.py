@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import deals, links, matching, merging, quality
+from fundscope.operators import deals, history, links, matching, merging, quality
 from fundscope.operators.prepare import transform_records
 from fundscope.operators.segments import build_predictions
 from fundscope.operators.text import build_text_analysis
@@ -15,6 +15,7 @@ from fundscope.plans.collecting import log_collection, payload_audit, payload_it
 from fundscope.plans.run_log import logged_runs
 from fundscope.session import staged
 from fundscope.schemas import TABLES
+from fundscope.sources.csv import RECORD_FIELDS, csv_records
 from fundscope.sources.feeds import union_sources
 from fundscope.sources.sinks import append_rows, existing_rows, replace_table, write_version
 from fundscope.sources.tables import read_table, table_path
@@ -135,13 +136,19 @@ def _load(landed: DataFrame, startups: DataFrame, source: str, out_base: str | N
             merged = startups.sparkSession.read.parquet(write_version(merged, out_base, version))
         if runs_path:
             end(decided)
-    if derived_base and not decided.filter(F.col("outcome") != "failed").isEmpty():
-        table = merged.drop("source_seq")
-        replace_table(build_text_analysis(table), os.path.join(derived_base, "text_analysis"))
-        replace_table(build_predictions(table), os.path.join(derived_base, "predictions"))
+    if derived_base:
+        _rebuild_derived(decided, merged, derived_base)
     return merged.select(*LOADED_COLUMNS)
 
 
+def _rebuild_derived(decided: DataFrame, merged: DataFrame, base: str) -> None:
+    """Replace the tables computed from companies, if the load changed any."""
+    if not decided.filter(F.col("outcome") != "failed").isEmpty():
+        table = merged.drop("source_seq")
+        replace_table(build_text_analysis(table), os.path.join(base, "text_analysis"))
+        replace_table(build_predictions(table), os.path.join(base, "predictions"))
+
+
 def upsert_landed_records(spark: SparkSession, root: str, out_base: str | None = None,
                           version: int = 1, runs_path: str | None = None,
                           quarantine_path: str | None = None,
@@ -182,6 +189,57 @@ def ingest_feed_payloads(spark: SparkSession, root: str, out_base: str | None =
                  runs_path, quarantine_path, derived_base)
 
 
+def load_company_csv(spark: SparkSession, root: str, out_base: str | None = None,
+                     version: int = 1, runs_path: str | None = None,
+                     quarantine_path: str | None = None,
+                     derived_base: str | None = None) -> DataFrame:
+    """Load landed CSV files as one batch; returns the outcome of each of their records.
+
+    Records that don't fit their file's header are malformed: they are set aside in the
+    quarantine with those that break a constraint, and change nothing.
+    """
+    startups = read_table(spark, root, "startups")
+    records = staged(csv_records(read_table(spark, root, "company_csv")), "csv-records")
+    malformed = records.where("malformed").select("file_id", "record_no")
+    landed = records.where("not malformed").select(
+        F.col("file_id").alias("batch_id"), F.col("record_no").alias("seq"),
+        F.col("name").alias("written_name"), *RECORD_FIELDS,
+        F.lit(None).cast("boolean").alias("is_active"))
+    checked = quality.with_validation(
+        transform_records(landed, keep_all=True, keep=("batch_id", "written_name")))
+    if quarantine_path:
+        failed = checked.select(F.col("batch_id").alias("file_id"), F.col("seq").alias("record_no"),
+                                F.explode("reasons").alias("reason"))
+        replace_table(failed.unionByName(malformed.withColumn("reason", F.lit("malformed"))),
+                      quarantine_path)
+    with logged_runs(records.select(F.lit(0).alias("batch_id")), runs_path, "company_csv") as end:
+        decided = staged(matching.dedupe_batch(checked, startups), "csv-decisions")
+        merged = matching.upsert_companies(decided, startups)
+        if out_base:
+            merged = spark.read.parquet(write_version(merged, out_base, version))
+        inserted = decided.select(F.col("ord").alias("target_ord"),
+                                  F.col("batch_id").alias("target_file_id"),
+                                  F.col("seq").alias("target_record_no"))
+        outcomes = decided.join(inserted, "target_ord", "left").select(
+            F.col("batch_id").alias("file_id"), F.col("seq").alias("record_no"),
+            F.col("written_name").alias("name"), "outcome", "target_startup_id", "target_file_id",
+            "target_record_no").unionByName(malformed.withColumn("outcome", F.lit("malformed")),
+                                            allowMissingColumns=True)
+        if runs_path:
+            end(outcomes.select(F.lit(0).alias("batch_id"), F.when(
+                F.col("outcome") == "malformed", "failed").otherwise(F.col("outcome")).alias("outcome")))
+    if derived_base:
+        _rebuild_derived(decided, merged, derived_base)
+    return outcomes
+
+
+def company_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What landed records reported about each stored company over time, written to ``out``."""
+    versions = history.company_history(read_table(spark, root, "landed_records"),
+                                       read_table(spark, root, "startups"))
+    return replace_table(versions, out) if out else versions
+
+
 def merge_duplicate_companies(spark: SparkSession, root: str,
                               out_root: str | None = None) -> DataFrame:
     """Merge stored companies that duplicate each other; returns the survivor of each company.

@@ -34,3 +34,8 @@ def ingest_feed_stream(spark: SparkSession, root: str, work: str | None = None)
     return ingest.ingest_feed_stream(
         spark, table_path(root, "feed_payloads"), _work(spark, "feed-stream", work),
         read_table(spark, root, "startups"))
+
+
+def deal_flow_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    return ingest.deal_flow_stream(spark, table_path(root, "landed_deals"),
+                                   _work(spark, "deal-stream", work))

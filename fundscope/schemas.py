@@ -61,6 +61,8 @@ LANDED_DEALS = (
     "post_money_valuation_usd DECIMAL(18,2), funding_date DATE, source_url STRING, "
     "investors ARRAY<STRUCT<name: STRING, investor_type: STRING, country: STRING>>")
 
+COMPANY_CSV = "file_id BIGINT, file_name STRING, landed_at TIMESTAMP, content STRING"
+
 TEXT_ANALYSIS = (
     "analysis_id BIGINT, startup_id BIGINT, sentiment_score DECIMAL(5,4), sentiment_label STRING, "
     "extracted_keywords ARRAY<STRING>, extracted_topics ARRAY<STRING>, summary_text STRING, "
@@ -82,6 +84,7 @@ TABLES: dict[str, str] = {
     "landed_records": LANDED_RECORDS,
     "hot_records": LANDED_RECORDS,
     "landed_deals": LANDED_DEALS,
+    "company_csv": COMPANY_CSV,
     "scraping_logs": SCRAPING_LOGS,
     "etl_runs": ETL_RUNS,
     "text_analysis": TEXT_ANALYSIS,

@@ -8,7 +8,8 @@ a stop replaces its own result, and nothing is applied twice or lost.
 Link writes are reduced to the decisive ones, which are merged with the stored links
 once all batches have arrived; writes are ordered by write_id, so any split and any
 order of arrival give the same table. Company records are merged into the table that
-the batch before left, late records when they arrive.
+the batch before left, late records when they arrive. Deals are reduced to a digest and
+a time per announcement; a batch reads earlier digests only to tell what it has changed.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundscope import schemas
 from fundscope.operators import links, matching, quality
+from fundscope.operators.deals import DEFAULT_ROUND_TYPE
 from fundscope.plans.loading import feed_records_as_landed, landed_for_load
 from fundscope.sources.sinks import existing_rows, replace_table, write_version
 
@@ -104,3 +107,59 @@ def ingest_feed_stream(spark: SparkSession, payloads_path: str, work: str, start
     """Feed and story payloads as a stream, parsed and merged per micro-batch."""
     return _merge_companies(spark, payloads_path, schemas.FEED_PAYLOADS, work, startups,
                             feed_records_as_landed, max_files)
+
+
+ANNOUNCED = ("digest STRING, round_type STRING, amount DECIMAL(18,2), first_at TIMESTAMP, "
+             "before_at TIMESTAMP")
+WEEKLY = "week_start DATE, round_type STRING, deal_count BIGINT, total DECIMAL(38,2)"
+
+
+def _weekly_change(changed: DataFrame) -> DataFrame:
+    """What changed announcements add to their week and take from the one they were in before."""
+    moves = changed.select("round_type", F.coalesce("amount", F.lit(0)).alias("amount"), F.inline(F.array(
+        F.struct(F.col("first_at").alias("at"), F.lit(1).alias("sign")),
+        F.struct(F.col("before_at").alias("at"), F.lit(-1).alias("sign"))))).where("at is not null")
+    return moves.groupBy(F.to_date(F.date_trunc("week", "at")).alias("week_start"), "round_type").agg(
+        F.sum(F.col("sign").cast("bigint")).alias("deal_count"),
+        F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount")))
+        .cast("decimal(38,2)").alias("total"))
+
+
+def deal_flow_stream(spark: SparkSession, deals_path: str, work: str,
+                     max_files: int | None = None) -> DataFrame:
+    """Announced deals and money per week and stage, from a stream of landed deals.
+
+    Deals that differ only in id and arrival are one announcement, made when the first
+    of them landed. ``work/weeks`` holds the table as of the last micro-batch.
+    """
+    seen, changes = os.path.join(work, "announced"), os.path.join(work, "changes")
+    weeks = os.path.join(work, "weeks")
+
+    def current(last: int | None = None) -> DataFrame:
+        rows = existing_rows(spark, changes, WEEKLY)
+        if last is not None and "version" in rows.columns:
+            rows = rows.where(F.col("version") <= last)
+        return (rows.groupBy("week_start", "round_type")
+                .agg(F.sum("deal_count").alias("deal_count"),
+                     F.sum("total").cast("double").alias("total_announced_usd"))
+                .where("deal_count > 0"))
+
+    def per_batch(deals: DataFrame, batch: int) -> None:
+        told = [c for c in deals.columns if c not in ("deal_id", "landed_at")]
+        new = (deals.select(F.sha2(F.to_json(F.struct(*told), {"ignoreNullFields": "false"}), 256)
+                            .alias("digest"),
+                            F.coalesce("round_type", F.lit(DEFAULT_ROUND_TYPE)).alias("round_type"),
+                            F.col("amount_raised_usd").alias("amount"), "landed_at")
+               .groupBy("digest", "round_type", "amount").agg(F.min("landed_at").alias("first_at")))
+        earlier = existing_rows(spark, seen, ANNOUNCED)
+        if "version" in earlier.columns:  # a replayed batch doesn't see its own result
+            earlier = earlier.where(F.col("version") < batch)
+        before = (earlier.join(new.select("digest"), "digest", "left_semi")
+                  .groupBy("digest").agg(F.min("first_at").alias("before_at")))
+        changed = new.join(before, "digest", "left").where("before_at is null or first_at < before_at")
+        path = write_version(changed, seen, batch)
+        write_version(_weekly_change(spark.read.schema(ANNOUNCED).parquet(path)), changes, batch)
+        replace_table(current(batch), weeks)
+
+    _run(spark, deals_path, schemas.LANDED_DEALS, work, per_batch, max_files)
+    return current()

@@ -126,3 +126,13 @@ def test_predictions_worked_case(spark):
     assert len({r.prediction_id for r in rows}) == len(rows)
     assert float(rows[0].failure_probability) == 0.7 and float(rows[5].failure_probability) == 0.1
     assert all(r.cluster_label == segments.CLUSTER_LABELS[r.cluster_id] for r in rows)
+
+
+def test_few_different_companies(startups):
+    three = startups.limit(3)
+    copies = three.unionByName(three.withColumn("startup_id", -F.col("startup_id")))
+    segments_of = {r.startup_id: r.cluster_id for r in segments.segment_companies(copies).collect()}
+    assert all(segments_of[i] == segments_of[-i] for i in segments_of)
+    assert set(segments_of.values()) == {0, 1, 2}
+    assert segments.segment_companies(startups.limit(0)).collect() == []
+    assert {r.cluster_id for r in segments.segment_companies(startups.limit(9)).collect()} == {0, 1, 2, 3}

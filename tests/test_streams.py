@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -67,3 +69,37 @@ def test_feed_stream_of_one_file(spark, small_root, tmp_path):
     startups = read_table(spark, small_root, "startups")
     merged = ingest.ingest_feed_stream(spark, table_path(small_root, "feed_payloads"), str(tmp_path), startups)
     assert merged.columns == startups.columns and merged.count() > startups.count()
+
+
+def weeks_of(deals):
+    """Announcements and money per week and stage, each announcement at its first landing."""
+    first = {}
+    for deal in deals:
+        told = str([v for n, v in deal.asDict().items() if n not in ("deal_id", "landed_at")])
+        if told not in first or deal.landed_at < first[told].landed_at:
+            first[told] = deal
+    out = defaultdict(lambda: [0, 0])
+    for deal in first.values():
+        day = deal.landed_at.date()
+        key = day - timedelta(days=day.weekday()), deal.round_type or "seed"
+        out[key][0] += 1
+        out[key][1] += deal.amount_raised_usd or 0
+    return {key: (n, float(total)) for key, (n, total) in out.items()}
+
+
+def test_deal_flow_in_any_split_with_a_restart(spark, small_root, tmp_path):
+    folder, work = f"{tmp_path}/landed", f"{tmp_path}/work"
+    deals = read_table(spark, small_root, "landed_deals")
+    # Some deals are announced again weeks before or after, for the test.
+    copies = deals.where("deal_id % 4 = 0").withColumn(
+        "landed_at", F.expr("landed_at + make_dt_interval(cast(deal_id % 60 as int) - 30)"))
+    deals = deals.unionByName(copies.withColumn("deal_id", -F.col("deal_id")))
+    order = random.Random(7).sample(range(5), 5)
+    land(spark, deals, folder, 5, order[:3])
+    early = ingest.deal_flow_stream(spark, folder, work, max_files=1).count()
+    land(spark, deals, folder, 5, order[3:])
+    for _ in range(2):  # the second time, nothing new has landed
+        got = ingest.deal_flow_stream(spark, folder, work, max_files=1).collect()
+        assert {(r.week_start, r.round_type): (r.deal_count, r.total_announced_usd)
+                for r in got} == weeks_of(deals.collect())
+    assert early and sorted(map(str, got)) == sorted(map(str, spark.read.parquet(f"{work}/weeks").collect()))
