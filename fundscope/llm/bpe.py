@@ -2,12 +2,15 @@
 
 The words of many texts are encoded together: their bytes form one flat array of
 symbols, and each round merges the lowest-ranked pair of every word at once.
-Pairs are found by binary search over the sorted keys of all merges.
+Pairs are found by binary search over the sorted keys of all merges. In a very long
+word, a round touches only the places of its pair, which are kept by rank.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -32,6 +35,9 @@ CHUNK_CHARS = 400_000
 #: Distinct words that a task remembers before it starts afresh.
 KNOWN_WORDS = 100_000
 
+#: Words of more characters are merged one by one, with their pairs kept by rank.
+LONG_WORD = 5_000
+
 NO_RANK = np.iinfo("i4").max
 
 
@@ -119,6 +125,50 @@ class BytePairCodec:
         return (ids[np.argsort(word, kind="stable")].astype("i4"),
                 np.bincount(word, minlength=len(words)))
 
+    def merge_long(self, text: str) -> np.ndarray:
+        """Ids of one long word: its symbols are linked, and each round merges one pair."""
+        symbols = self.byte_ids[np.frombuffer(text.encode(), "u1")]
+        n = len(symbols)
+        after, before = np.arange(1, n + 1), np.arange(-1, n)  # the last one ends the word
+        rank, merged = np.full(n, NO_RANK), np.zeros(n, "i8")
+        places, ranks = defaultdict(list), []
+
+        def look_up(at: np.ndarray) -> None:
+            """Find the pairs that start at the given places, and note the places by rank."""
+            rank[at] = NO_RANK
+            at = at[after[at] < n]
+            key = symbols[at] << 32 | symbols[after[at]]
+            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            known = self.keys[place] == key
+            at, place = at[known], place[known]
+            rank[at], merged[at] = self.ranks[place], self.merged[place]
+            order = np.argsort(rank[at], kind="stable")
+            at = at[order]
+            starts = np.flatnonzero(np.diff(rank[at], prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(at)]):
+                r = int(rank[at[start]])
+                if r not in places:
+                    heapq.heappush(ranks, r)
+                places[r].append(at[start:end])
+
+        look_up(np.arange(n))
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(places.pop(lowest)))
+            at = at[rank[at] == lowest]
+            if not len(at):
+                continue
+            # Of pairs that overlap, every second is merged.
+            place = np.arange(len(at))
+            begins = np.r_[True, after[at[:-1]] != at[1:]]
+            at = at[(place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0]
+            gone = after[at]
+            symbols[at], rank[gone], symbols[gone] = merged[at], NO_RANK, -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            look_up(np.unique(np.r_[at, before[at][before[at] >= 0]]))
+        return symbols[symbols >= 0].astype("i4")
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
         if len(self.known) > KNOWN_WORDS:
@@ -127,7 +177,10 @@ class BytePairCodec:
         every = list(chain.from_iterable(split))
         new = [w for w in dict.fromkeys(every) if w not in self.known]
         if new:
-            ids, sizes = self.merge(new)
+            new.sort(key=lambda w: len(w) > LONG_WORD)  # the long ones last
+            long = [self.merge_long(w) for w in new if len(w) > LONG_WORD]
+            ids, sizes = self.merge(new[:len(new) - len(long)])
+            ids, sizes = np.concatenate([ids, *long]), np.r_[sizes, [len(x) for x in long]].astype("i8")
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.flat, self.sizes = np.r_[self.flat, ids], np.r_[self.sizes, sizes]
         counts = np.array([len(words) for words in split], "i8")

@@ -40,6 +40,14 @@ def test_odd_texts():
     check(texts)
 
 
+def test_long_words():
+    rng = random.Random(2)
+    long = bpe.LONG_WORD + 1
+    texts = ["".join(rng.choices(letters, k=long + rng.randrange(3000))) for letters in
+             ("abcdefghijklmnopqrstuvwxyz", "acgt", "aab", "漢字仮名", "ételn", "a")]
+    check([texts[0] + " and " + texts[1] + " " + texts[0], *texts, "short", "ab" * long, " " * long + "x"])
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.text(), max_size=8))
 def test_any_text(texts):
