@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundscope.operators import graph, outcomes, patterns, segments, text
+from fundscope.operators import graph, outcomes, patterns, peers, segments, text
 from fundscope.session import staged
 from fundscope.sources.sinks import replace_table
 from fundscope.sources.tables import read_table
@@ -158,3 +158,7 @@ def train_outcome_model(spark: SparkSession, root: str,
     if quality_path:
         replace_table(spark.createDataFrame([(quality,)], "ordered_share double"), quality_path)
     return scored
+
+
+def peer_companies(spark: SparkSession, root: str) -> DataFrame:
+    return peers.peer_companies(_startups(spark, root))
