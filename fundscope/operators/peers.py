@@ -19,7 +19,7 @@ from fundscope.operators.stats import global_rank
 from fundscope.session import staged
 
 #: Points in a block, and blocks in a block of blocks.
-BLOCK = 256
+BLOCK = 64
 
 #: Distances are compared after rounding to this many decimals.
 DECIMALS = 6
