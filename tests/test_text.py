@@ -9,6 +9,7 @@ import pytest
 
 from fundscope.operators import text
 from fundscope.plans import mining
+from fundscope.session import staged
 from tests.conftest import data_root
 from tests.support import assert_same_rows, duck, rows_of, sql_rows
 
@@ -73,6 +74,20 @@ def _brute_tfidf(docs, stops, size=50):
     return out
 
 
+def test_only_vocabulary_terms_are_counted_per_document(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        rows = staged(df, name)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(text, "staged", counted, raising=False)
+    df = _companies(spark, [" ".join(f"word{i}" for i in range(500)), "word1 word2"])
+    got = text.tfidf_weights(df, vocabulary_size=6, stop_words=[]).count()
+    assert sizes == [got] and got <= 12
+
+
 def test_tfidf_equals_brute_force(spark):
     # Made-up descriptions in several scripts, with repeats and stop words.
     texts = ["the data platform for data teams", "Café data — platform!", "",
