@@ -7,7 +7,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from fundscope.functions.text import clean_text, normalize_domain, normalize_name
+from fundscope.functions.text import WS, clean_text, normalize_domain, normalize_name, strip_ws
 from fundscope.operators import insights, prepare, quality
 from fundscope.operators.quality import CASCADE_DELETE_COMPANIES_SQL, FIND_ORPHANS_SQL
 from fundscope.operators.stats import exact_median
@@ -154,3 +154,13 @@ def test_medians_of_repeated_values(spark):
     df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v int")
     got = {r.g: (r.amount_count, r["median"]) for r in exact_median(df, "g", "v", 7).collect()}
     assert got == {g: (len(vs), median(vs)) for g, vs in groups.items() if vs != [None]}
+
+
+def test_both_ends_are_stripped_of_every_white_space_character(spark):
+    """All characters below the surrogates; the class WS decides which are white space."""
+    texts = spark.range(1, 0xD800).selectExpr(
+        "decode(unhex(lpad(hex(id), 4, '0')), 'UTF-16BE') AS c").selectExpr(
+        "c", r"concat(c, ' \n', c, 'a b', c, c) AS text")
+    expected = F.when(F.col("c").rlike(f"^{WS}$"), "a b").otherwise(F.col("text"))
+    assert texts.where(~strip_ws(F.col("text")).eqNullSafe(expected)).collect() == []
+    assert spark.range(1).select(strip_ws(F.lit(None).cast("string"))).first()[0] is None
